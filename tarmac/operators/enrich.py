@@ -89,11 +89,38 @@ def complete_silver_flights(bronze_flights: DataFrame, bronze_airlines: DataFram
                             max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
     """Silver rows with no NULL or NaN in any of the 38 columns.
 
-    Flights with any missing bronze field are removed before the dedup and
-    the joins (they could never survive), then rows with missing lookup
-    attributes are removed.
+    The NULL/NaN test runs once, after the joins: adding a second, early
+    test on the flight columns makes Catalyst's constraint inference grow
+    without bound on this 38-column plan.
     """
-    flights = drop_incomplete_rows(bronze_flights.select(*[f.name for f in BRONZE_FLIGHT_SCHEMA.fields]))
-    joined = silver_flights(flights, bronze_airlines, bronze_airports, require_fields=False,
+    joined = silver_flights(bronze_flights, bronze_airlines, bronze_airports, require_fields=False,
                             max_broadcast_rows=max_broadcast_rows)
     return drop_incomplete_rows(joined)
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB): silver over the whole topic log.
+
+def _silver_sql(complete: bool) -> str:
+    from tarmac.schemas import BRONZE_SCHEMAS
+    from tarmac.sources.messages import decoded_topic_sql
+
+    bf = decoded_topic_sql("flights", BRONZE_SCHEMAS["flights"])
+    ba = decoded_topic_sql("airlines", BRONZE_SCHEMAS["airlines"])
+    bp = decoded_topic_sql("airports", BRONZE_SCHEMAS["airports"])
+    added = ["ba.AIRLINE AS AIRLINE_NAME"] + [f"bp.{s} AS {t}" for s, t in SILVER_AIRPORT_COLUMNS.items()]
+    joined = (f"SELECT DISTINCT bf.*, {', '.join(added)} FROM ({bf}) AS bf "
+              f"LEFT JOIN ({ba}) AS ba ON bf.AIRLINE = ba.IATA_CODE "
+              f"LEFT JOIN ({bp}) AS bp ON bf.ORIGIN_AIRPORT = bp.IATA_CODE")
+    needed = SILVER_COLUMNS if complete else SILVER_REQUIRED_COLUMNS
+    cond = " AND ".join(f"{c} IS NOT NULL" for c in needed)
+    if complete:
+        cond += " AND " + " AND ".join(f"NOT isnan({c})" for c in SILVER_COLUMNS
+                                       if c in {f.name for f in BRONZE_SCHEMAS["flights"].fields
+                                                if f.dataType.typeName() == "double"}
+                                       or c in ("ORIGIN_LATITUDE", "ORIGIN_LONGITUDE"))
+    return f"SELECT * FROM ({joined}) AS j WHERE {cond}"
+
+
+SILVER_SQL = _silver_sql(complete=False)
+COMPLETE_SILVER_SQL = _silver_sql(complete=True)

@@ -263,3 +263,15 @@ def silver_kpi_sql(silver_sql: str, keys: list[str], measures) -> str:
     """KPI SQL over a silver relation given as SQL text."""
     return _kpi_select_sql(silver_sql, keys, measures, "CANCELLED = 1", "CANCELLED = 0",
                            "ARRIVAL_DELAY", "DEPARTURE_DELAY", True)
+
+
+def _silver_sql() -> str:
+    from tarmac.operators.enrich import SILVER_SQL
+
+    return SILVER_SQL
+
+
+SILVER_AIRLINE_PERFORMANCE_SQL = silver_kpi_sql(_silver_sql(), ["AIRLINE", "AIRLINE_NAME"], AIRLINE_MEASURES)
+SILVER_AIRPORT_DELAY_SUMMARY_SQL = silver_kpi_sql(
+    _silver_sql(), ["ORIGIN_AIRPORT", "ORIGIN_AIRPORT_NAME", "ORIGIN_CITY", "ORIGIN_STATE"], AIRPORT_MEASURES)
+SILVER_DELAY_BY_MONTH_WEEKDAY_SQL = silver_kpi_sql(_silver_sql(), ["MONTH", "DAY_OF_WEEK"], MONTH_WEEKDAY_MEASURES)

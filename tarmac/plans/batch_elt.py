@@ -123,3 +123,26 @@ def table_inventory(spark: SparkSession, layers: dict[str, str] = DEFAULT_LAYERS
             parts.append(spark.table(f"`{db}`.`{t.name}`").agg(F.count(F.lit(1)).alias("approx_rows"))
                          .select(F.lit(db).alias("schemaname"), F.lit(t.name).alias("tablename"), "approx_rows"))
     return reduce(DataFrame.unionByName, parts).orderBy("schemaname", "tablename")
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB): table sizes after a run over the raw views.
+
+def _sizes_sql(layer_col: str, table_col: str, count_col: str) -> str:
+    sources = {
+        ("raw", "airlines"): "airlines", ("raw", "airports"): "airports", ("raw", "flights"): "flights",
+        ("cleaned", "airlines"): f"({clean.CLEAN_AIRLINES_SQL})",
+        ("cleaned", "airports"): f"({clean.CLEAN_AIRPORTS_SQL})",
+        ("cleaned", "flights"): f"({clean.CLEAN_FLIGHTS_SQL})",
+        ("gold", "airline_performance"): f"({marts.AIRLINE_PERFORMANCE_SQL})",
+        ("gold", "airport_delay_summary"): f"({marts.AIRPORT_DELAY_SUMMARY_SQL})",
+        ("gold", "delay_by_month_weekday"): f"({marts.DELAY_BY_MONTH_WEEKDAY_SQL})",
+    }
+    parts = [f"SELECT '{layer}' AS {layer_col}, '{name}' AS {table_col}, count(*) AS {count_col} FROM {src} AS t"
+             for (layer, name), src in sources.items()]
+    return " UNION ALL ".join(parts)
+
+
+BATCH_ELT_SQL = _sizes_sql("layer", "table_name", "row_count")
+TABLE_INVENTORY_SQL = (f"SELECT * FROM ({_sizes_sql('schemaname', 'tablename', 'approx_rows')}) AS s "
+                       "ORDER BY schemaname, tablename")

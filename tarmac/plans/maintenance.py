@@ -93,3 +93,43 @@ def flow_reconciliation(flights: DataFrame, airlines: DataFrame, airports: DataF
     return both.select("iata_code", "batch_total_flights", "stream_total_flights",
                        (F.coalesce("batch_total_flights", zero) - F.coalesce("stream_total_flights", zero))
                        .alias("total_difference"))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB).
+
+CLEANED_FLIGHTS_PARTITIONED_WRITE_SQL = (
+    f"SELECT year, month, count(*) AS row_count FROM ({clean.CLEAN_FLIGHTS_SQL}) AS f GROUP BY year, month")
+
+INCREMENTAL_GOLD_MERGE_SQL = marts.AIRLINE_PERFORMANCE_SQL
+
+
+def _reconciliation_sql() -> str:
+    """The message side types the raw text the way decoding published messages does."""
+    from tarmac.schemas import BRONZE_FLIGHT_SCHEMA, SILVER_REQUIRED_COLUMNS
+    from tarmac.sources.messages import typed_text_sql
+
+    bf = ", ".join(f"{typed_text_sql(f'coalesce({f.name.lower()}, {chr(39)}{chr(39)})', f.dataType)} AS {f.name}"
+                   for f in BRONZE_FLIGHT_SCHEMA.fields)
+    required = " AND ".join(f"{c} IS NOT NULL" for c in SILVER_REQUIRED_COLUMNS)
+    return f"""
+WITH b AS (SELECT iata_code, total_flights AS batch_total_flights FROM ({marts.AIRLINE_PERFORMANCE_SQL}) AS p),
+     bf AS (SELECT {bf} FROM flights),
+     ba AS (SELECT coalesce(iata_code, '') AS IATA_CODE, coalesce(airline, '') AS AIRLINE FROM airlines),
+     bp AS (SELECT coalesce(iata_code, '') AS IATA_CODE, coalesce(airport, '') AS AIRPORT, coalesce(city, '') AS CITY,
+                   coalesce(state, '') AS STATE, coalesce(country, '') AS COUNTRY,
+                   {typed_text_sql("coalesce(latitude, '')", BRONZE_FLIGHT_SCHEMA['DEPARTURE_DELAY'].dataType)} AS LATITUDE,
+                   {typed_text_sql("coalesce(longitude, '')", BRONZE_FLIGHT_SCHEMA['DEPARTURE_DELAY'].dataType)} AS LONGITUDE
+            FROM airports),
+     s AS (SELECT DISTINCT bf.*, ba.AIRLINE AS AIRLINE_NAME, bp.AIRPORT AS ORIGIN_AIRPORT_NAME, bp.CITY AS ORIGIN_CITY,
+                  bp.STATE AS ORIGIN_STATE, bp.COUNTRY AS ORIGIN_COUNTRY, bp.LATITUDE AS ORIGIN_LATITUDE,
+                  bp.LONGITUDE AS ORIGIN_LONGITUDE
+           FROM bf LEFT JOIN ba ON bf.AIRLINE = ba.IATA_CODE LEFT JOIN bp ON bf.ORIGIN_AIRPORT = bp.IATA_CODE),
+     m AS (SELECT AIRLINE AS iata_code, count(*) AS stream_total_flights FROM s WHERE {required} GROUP BY AIRLINE)
+SELECT coalesce(b.iata_code, m.iata_code) AS iata_code, b.batch_total_flights, m.stream_total_flights,
+       coalesce(b.batch_total_flights, 0) - coalesce(m.stream_total_flights, 0) AS total_difference
+FROM b FULL OUTER JOIN m ON b.iata_code = m.iata_code
+"""
+
+
+FLOW_RECONCILIATION_SQL = _reconciliation_sql()

@@ -129,3 +129,36 @@ def streaming_elt(spark: SparkSession, log, root: str) -> DataFrame:
     gold_counts = gold.withColumn("layer", F.lit("gold"))
     return (bronze_counts.unionByName(silver_counts).unionByName(gold_counts)
             .select("layer", "table_name", "row_count"))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB).
+
+PUBLISH_TOPICS_SQL = """
+SELECT 'flights' AS topic, count(*) AS messages FROM flights
+UNION ALL SELECT 'airlines', count(*) FROM airlines
+UNION ALL SELECT 'airports', count(*) FROM airports
+"""
+
+_GOLD_SQL = {
+    "airline_performance": marts.SILVER_AIRLINE_PERFORMANCE_SQL,
+    "airport_delay_summary": marts.SILVER_AIRPORT_DELAY_SUMMARY_SQL,
+    "delay_by_month_weekday": marts.SILVER_DELAY_BY_MONTH_WEEKDAY_SQL,
+}
+
+SILVER_TO_GOLD_SQL = " UNION ALL ".join(
+    f"SELECT '{name}' AS table_name, count(*) AS row_count FROM ({sql}) AS g" for name, sql in _GOLD_SQL.items())
+
+
+def _streaming_elt_sql() -> str:
+    from tarmac.operators.enrich import SILVER_SQL
+
+    bronze = " UNION ALL ".join(
+        f"SELECT 'bronze' AS layer, '{t}' AS table_name, count(*) AS row_count FROM topic_messages WHERE topic = '{t}'"
+        for t in TOPICS)
+    silver = f"SELECT 'silver', 'silver', count(*) FROM ({SILVER_SQL}) AS s"
+    gold = " UNION ALL ".join(f"SELECT 'gold', '{name}', count(*) FROM ({sql}) AS g" for name, sql in _GOLD_SQL.items())
+    return f"{bronze} UNION ALL {silver} UNION ALL {gold}"
+
+
+STREAMING_ELT_SQL = _streaming_elt_sql()

@@ -75,7 +75,11 @@ def decode_messages(messages: DataFrame, schema: T.StructType, keep: tuple[str,
 # Reference SQL (DuckDB) for decoding the topic log.
 
 def _typed_sql(field: str, dtype: T.DataType) -> str:
-    raw = f"json_extract_string(j, '$.{field}')"
+    return typed_text_sql(f"json_extract_string(j, '$.{field}')", dtype)
+
+
+def typed_text_sql(raw: str, dtype: T.DataType) -> str:
+    """DuckDB expression typing the text ``raw`` as the decoder does."""
     if isinstance(dtype, T.IntegerType):
         return (f"CASE WHEN regexp_full_match(trim({raw}, ' '), '[+-]?[0-9]+') "
                 f"THEN TRY_CAST(trim({raw}, ' ') AS INTEGER) END")

@@ -56,3 +56,12 @@ def read_first_copies(spark: SparkSession, path: str) -> DataFrame:
 def first_copies_batch(messages: DataFrame) -> DataFrame:
     """Batch form of the same rule, for logs read as tables."""
     return _flatten(first_copies(messages.select(*OUTPUT)))
+
+
+# Reference SQL (DuckDB): the first copy of every distinct flight message.
+FIRST_COPIES_SQL = """
+SELECT partition_no, msg_offset, sent_at, msg_key, msg_value FROM (
+  SELECT *, row_number() OVER (PARTITION BY msg_key, msg_value ORDER BY sent_at, partition_no, msg_offset) AS rn
+  FROM topic_messages WHERE topic = 'flights') AS r
+WHERE rn = 1
+"""

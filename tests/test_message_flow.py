@@ -85,19 +85,14 @@ def test_publish_topics_round_trip(spark, sf0001):
 
 
 def test_stream_dedup_matches_brute_force(spark, sf001):
-    sql = """
-    SELECT partition_no, msg_offset, sent_at, msg_key, msg_value FROM (
-      SELECT *, row_number() OVER (PARTITION BY msg_key, msg_value ORDER BY sent_at, partition_no, msg_offset) AS rn
-      FROM topic_messages WHERE topic = 'flights') AS r WHERE rn = 1
-    """
-    assert_same_rows(jobs.stream_dedup_replayed_messages(spark, sf001).collect(), duckdb_rows(sf001, sql))
+    from tarmac.streaming.dedup import FIRST_COPIES_SQL
+
+    assert_same_rows(jobs.stream_dedup_replayed_messages(spark, sf001).collect(), duckdb_rows(sf001, FIRST_COPIES_SQL))
 
 
 def test_quarantine_holds_only_malformed(spark, sf001):
-    sql = """
-    SELECT topic, partition_no, msg_offset, msg_value FROM topic_messages
-    WHERE NOT CASE WHEN json_valid(decode(msg_value)) THEN json_type(decode(msg_value)) = 'OBJECT' ELSE false END
-    """
+    from tarmac.streaming.quarantine import MALFORMED_MESSAGES_SQL
+
     got = jobs.quarantine_malformed_messages(spark, sf001).collect()
     assert len(got) > 0
-    assert_same_rows(got, duckdb_rows(sf001, sql))
+    assert_same_rows(got, duckdb_rows(sf001, MALFORMED_MESSAGES_SQL))

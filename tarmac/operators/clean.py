@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarmac.functions.dates import date_from_parts
-from tarmac.functions.numbers import INTEGER_TEXT, flag, parse_double_strict, parse_int
+from tarmac.functions.numbers import parse_double_strict, parse_int
 from tarmac.functions.text import blank_to_null, is_airport_code, is_blank, trimmed
 from tarmac.schemas import (
     CLEAN_FLAG_COLUMNS,
@@ -82,14 +82,6 @@ def clean_airports(raw: DataFrame) -> DataFrame:
     )
 
 
-def _load_problem(c: str) -> Column:
-    """Text describing why a kept row's value in ``c`` cannot load, else NULL."""
-    t = trimmed(c)
-    valid = F.coalesce(t.rlike(INTEGER_TEXT) & t.try_cast("int").isNotNull(), F.lit(False))
-    bad = ~valid if c == "day_of_week" else ~is_blank(c) & ~valid
-    return F.when(bad, F.concat(F.lit(f"{c}='"), F.coalesce(F.col(c), F.lit("NULL")), F.lit("'")))
-
-
 def clean_flights(raw: DataFrame, strict: bool = True) -> DataFrame:
     """Typed flights: required fields present, valid airport codes, no dedup.
 
@@ -98,15 +90,19 @@ def clean_flights(raw: DataFrame, strict: bool = True) -> DataFrame:
     other columns are integers (clock times stay HHMM numbers); a
     ``flight_date`` is built from year, month and day.
 
-    In strict mode every value of every kept row is validated by a filter,
-    so the job fails on a malformed number, a blank weekday or an impossible
-    date even when a downstream query reads only some of the columns (a
-    check placed in the projection would be pruned with unused columns).
-    Rows dropped by the two filters are never validated.
+    In strict mode every value of every kept row is validated, so the job
+    fails on a malformed number, a blank weekday or an impossible date even
+    when a downstream query reads only a few columns (a check inside the
+    projection would be pruned with the unused columns).  The values are
+    parsed once: they come out of a generator (``inline``) together with the
+    raw text, and the check is a filter on that output, which Catalyst can
+    neither prune nor push below the generator.  Rows dropped by the two
+    filters are never validated.
     """
     keep = required_fields_present() & airport_codes_valid()
     kept = raw.where(keep)
-    cols: list[Column] = []
+    numeric = [c for c in RAW_FLIGHT_COLUMNS if c not in CLEAN_TEXT_COLUMNS]
+    parsed: list[Column] = []
     for c in RAW_FLIGHT_COLUMNS:
         if c == "airline":
             e = trimmed(c)
@@ -114,22 +110,27 @@ def clean_flights(raw: DataFrame, strict: bool = True) -> DataFrame:
             e = F.upper(trimmed(c))
         elif c in ("tail_number", "cancellation_reason"):
             e = blank_to_null(c)
-        elif c in CLEAN_FLAG_COLUMNS:
-            e = flag(c)
         else:
             e = parse_int(c)
-        cols.append(e.alias(c))
-    if strict:
-        numeric = [c for c in RAW_FLIGHT_COLUMNS if c not in CLEAN_TEXT_COLUMNS]
-        y, m, d = (parse_int(c) for c in ("year", "month", "day"))
-        date_problem = F.when(y.isNotNull() & m.isNotNull() & d.isNotNull() & date_from_parts(y, m, d).isNull(),
-                              F.concat(F.lit("impossible date "), F.concat_ws("-", y, m, d)))
-        problem = F.coalesce(*[_load_problem(c) for c in numeric], date_problem)
-        check = F.when(problem.isNotNull(),
-                       F.raise_error(F.concat(F.lit("malformed value in a kept flight row: "), problem)))
-        kept = kept.where(F.coalesce(check, F.lit(True)))
-    typed = kept.select(*cols)
-    return typed.withColumn("flight_date", date_from_parts(F.col("year"), F.col("month"), F.col("day")))
+        parsed.append(e.alias(c))
+    flags = [F.when(F.col(c).isNotNull(), F.col(c) == F.lit(1)).alias(c) if c in CLEAN_FLAG_COLUMNS else F.col(c)
+             for c in RAW_FLIGHT_COLUMNS]
+    date = date_from_parts(F.col("year"), F.col("month"), F.col("day")).alias("flight_date")
+    if not strict:
+        return kept.select(*parsed).select(*flags, date)
+    raw_text = [F.col(c).alias(f"raw_{c}") for c in numeric]
+    rows = kept.select(F.inline(F.array(F.struct(*parsed, *raw_text))))
+    problems = []
+    for c in numeric:
+        bad = F.col(c).isNull() & (F.lit(True) if c == "day_of_week" else ~is_blank(f"raw_{c}"))
+        problems.append(F.when(bad, F.concat(F.lit(f"{c}='"), F.coalesce(F.col(f"raw_{c}"), F.lit("NULL")),
+                                             F.lit("'"))))
+    y, m, d = F.col("year"), F.col("month"), F.col("day")
+    problems.append(F.when(y.isNotNull() & m.isNotNull() & d.isNotNull() & date_from_parts(y, m, d).isNull(),
+                           F.concat(F.lit("impossible date "), F.concat_ws("-", y, m, d))))
+    problem = F.coalesce(*problems)
+    check = F.when(problem.isNotNull(), F.raise_error(F.concat(F.lit("malformed value in a kept flight row: "), problem)))
+    return rows.where(F.coalesce(check, F.lit(True))).select(*flags, date)
 
 
 def dedupe_rows(df: DataFrame) -> DataFrame:

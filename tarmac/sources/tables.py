@@ -15,7 +15,19 @@ def table_path(root: str, name: str) -> str:
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """The table ``name`` under ``root``; a missing table raises."""
-    return spark.read.parquet(table_path(root, name))
+    return spread(spark.read.parquet(table_path(root, name)))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Rows spread over all task slots when the files give fewer splits than slots.
+
+    A file with a single row group is read by one task; the per-row work that
+    follows (cleaning, JSON decoding) would then run on one core.  A large
+    input already has at least as many splits as slots and is left as it is,
+    so this never adds a shuffle at scale.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(slots) if df.rdd.getNumPartitions() < slots else df
 
 
 def raw_flights(spark: SparkSession, root: str) -> DataFrame:

@@ -32,9 +32,11 @@ class FileTopicLog:
     file_pattern: str = "*.parquet"
 
     def read(self, spark: SparkSession, topic: str | None = None) -> DataFrame:
+        from tarmac.sources.tables import spread
+
         df = (spark.read.schema(TOPIC_LOG_SCHEMA).option("pathGlobFilter", self.file_pattern)
               .parquet(self.path))
-        return _only_topic(df, topic)
+        return spread(_only_topic(df, topic))
 
     def stream(self, spark: SparkSession, topic: str | None = None,
                max_files_per_trigger: int | None = None) -> DataFrame:

@@ -9,9 +9,17 @@ and returns the job's result as a DataFrame.  They compose the operators of
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tarmac import workspace
 from tarmac.operators import clean, enrich, marts, quality, reports
+from tarmac.plans import batch_elt as batch_plan
+from tarmac.plans import maintenance, message_flow
+from tarmac.schemas import BRONZE_FLIGHT_SCHEMA, BRONZE_SCHEMAS
 from tarmac.sources import tables
+from tarmac.sources.messages import decode_messages, encode_messages
+from tarmac.sources.topic_log import FileTopicLog
+from tarmac.streaming import bronze, dedup, kpis, quarantine
 
 
 # --- cleaned inputs ---------------------------------------------------------
@@ -178,30 +186,37 @@ def airport_key_violations(spark: SparkSession, root: str) -> DataFrame:
 
 
 def null_flight_date_check(spark: SparkSession, root: str) -> DataFrame:
+    """Sanity count of cleaned flights without a flight date."""
     return quality.null_flight_date_check(cleaned_flights(spark, root))
 
 
 def non_iata_origin_check(spark: SparkSession, root: str) -> DataFrame:
+    """Sanity count of cleaned flights whose origin code is not three characters."""
     return quality.non_iata_origin_check(cleaned_flights(spark, root))
 
 
 def row_count_metric(spark: SparkSession, root: str, min_rows: int = quality.DEFAULT_MIN_ROWS) -> DataFrame:
+    """Quality metric: cleaned flight rows against a minimum."""
     return quality.row_count_metric(cleaned_flights(spark, root), min_rows)
 
 
 def flight_date_completeness(spark: SparkSession, root: str) -> DataFrame:
+    """Quality metric: share of cleaned flights with a flight date."""
     return quality.flight_date_completeness(cleaned_flights(spark, root))
 
 
 def iata_uniqueness(spark: SparkSession, root: str) -> DataFrame:
+    """Quality metric: share of distinct codes in the carrier KPI table."""
     return quality.iata_uniqueness(airline_performance(spark, root))
 
 
 def iata_rejection_rate(spark: SparkSession, root: str) -> DataFrame:
+    """Quality metric: share of raw flights with an untrimmed airport code that is not three letters."""
     return quality.iata_rejection_rate(tables.raw_flights(spark, root))
 
 
 def departure_delay_completeness(spark: SparkSession, root: str) -> DataFrame:
+    """Quality metric: share of operated flights with a departure delay."""
     return quality.departure_delay_completeness(cleaned_flights(spark, root))
 
 
@@ -212,22 +227,27 @@ def quality_report(spark: SparkSession, root: str, min_rows: int = quality.DEFAU
 
 
 def cancelled_without_delay(spark: SparkSession, root: str) -> DataFrame:
+    """Data-risk probe: raw cancelled flights with a missing or empty arrival delay."""
     return quality.cancelled_without_delay(tables.raw_flights(spark, root))
 
 
 def numeric_origin_codes(spark: SparkSession, root: str) -> DataFrame:
+    """Data-risk probe: raw origins not three characters long or holding a digit."""
     return quality.numeric_origin_codes(tables.raw_flights(spark, root))
 
 
 def cancellation_reason_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Data-risk probe: frequency of each raw cancellation reason text."""
     return quality.cancellation_reason_counts(tables.raw_flights(spark, root))
 
 
 def duplicate_flight_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Exact repetition in the raw flight rows."""
     return quality.duplicate_flight_rows(tables.raw_flights(spark, root))
 
 
 def unmatched_dimension_codes(spark: SparkSession, root: str) -> DataFrame:
+    """Flight codes with no lookup entry, with their flight counts."""
     return quality.unmatched_dimension_codes(cleaned_flights(spark, root), cleaned_airlines(spark, root),
                                              cleaned_airports(spark, root))
 
@@ -249,10 +269,8 @@ def contract_conformance(spark: SparkSession, root: str) -> DataFrame:
 
 # --- message flow -----------------------------------------------------------------
 
-def given_log(root: str):
+def given_log(root: str) -> FileTopicLog:
     """The topic log stored with the raw tables (``topic_messages.parquet``)."""
-    from tarmac.sources.topic_log import FileTopicLog
-
     return FileTopicLog(root, "topic_messages.parquet")
 
 
@@ -262,42 +280,29 @@ def bronze_batch(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     Gives the same rows as draining the bronze streams; jobs that only need
     bronze as an input use it to skip stream start-up.
     """
-    from tarmac.schemas import BRONZE_SCHEMAS
-    from tarmac.sources.messages import decode_messages
-
     log = given_log(root)
     return {t: decode_messages(log.read(spark, t), s) for t, s in BRONZE_SCHEMAS.items()}
 
 
 def silver(spark: SparkSession, root: str) -> DataFrame:
     """Silver flights over the whole log."""
-    from tarmac.plans.message_flow import silver_from_bronze
-
-    return silver_from_bronze(bronze_batch(spark, root))
+    return message_flow.silver_from_bronze(bronze_batch(spark, root))
 
 
 def encode_flight_messages(spark: SparkSession, root: str) -> DataFrame:
     """Message key and JSON value for every raw flight row."""
-    from tarmac.sources.messages import encode_messages
-
     return encode_messages(tables.raw_flights(spark, root), "flight_number")
 
 
 def decode_flight_messages(spark: SparkSession, root: str) -> DataFrame:
     """Flight messages of the log decoded into typed columns, with partition and offset."""
-    from tarmac.schemas import BRONZE_FLIGHT_SCHEMA
-    from tarmac.sources.messages import decode_messages
-
     return decode_messages(given_log(root).read(spark, "flights"), BRONZE_FLIGHT_SCHEMA,
                            keep=("partition_no", "msg_offset"))
 
 
 def _bronze_stream(spark: SparkSession, root: str, topic: str) -> DataFrame:
-    from tarmac import workspace
-    from tarmac.streaming.bronze import BronzeTarget, stream_to_bronze
-
     run = workspace.new_run_dir(spark, f"bronze_{topic}")
-    return stream_to_bronze(spark, given_log(root), topic, BronzeTarget.under(run, topic))
+    return bronze.stream_to_bronze(spark, given_log(root), topic, bronze.BronzeTarget.under(run, topic))
 
 
 def bronze_flights_stream(spark: SparkSession, root: str) -> DataFrame:
@@ -317,25 +322,20 @@ def bronze_airports_stream(spark: SparkSession, root: str) -> DataFrame:
 
 def bronze_full_replay(spark: SparkSession, root: str) -> DataFrame:
     """Run the flights bronze stream, then replay it from the earliest offset into a new generation."""
-    from tarmac import workspace
-    from tarmac.streaming.bronze import BronzeTarget, new_generation, replay_to_bronze, stream_to_bronze
-
     bronze_root = workspace.new_run_dir(spark, "bronze_replay")
     log = given_log(root)
-    stream_to_bronze(spark, log, "flights", BronzeTarget.under(new_generation(bronze_root), "flights"))
-    _, replayed = replay_to_bronze(spark, log, "flights", bronze_root)
+    first = bronze.BronzeTarget.under(bronze.new_generation(bronze_root), "flights")
+    bronze.stream_to_bronze(spark, log, "flights", first)
+    _, replayed = bronze.replay_to_bronze(spark, log, "flights", bronze_root)
     return replayed
 
 
 def bronze_to_silver(spark: SparkSession, root: str) -> DataFrame:
     """Stream the three topics to bronze, build silver, write it (overwrite) and return it."""
-    from tarmac import workspace
-    from tarmac.plans.message_flow import bronze_targets, silver_from_bronze, stream_all_to_bronze, write_overwrite
-
     run = workspace.new_run_dir(spark, "bronze_to_silver")
-    bronze = stream_all_to_bronze(spark, given_log(root), bronze_targets(run))
+    tables_ = message_flow.stream_all_to_bronze(spark, given_log(root), message_flow.bronze_targets(run))
     path = f"{run}/silver"
-    write_overwrite(silver_from_bronze(bronze), path)
+    message_flow.write_overwrite(message_flow.silver_from_bronze(tables_), path)
     return spark.read.parquet(path)
 
 
@@ -362,43 +362,29 @@ def silver_delay_by_month_weekday(spark: SparkSession, root: str) -> DataFrame:
 
 def silver_to_gold(spark: SparkSession, root: str) -> DataFrame:
     """Write the three gold tables of the message flow from silver; report their sizes."""
-    from tarmac import workspace
-    from tarmac.plans.message_flow import build_gold, write_overwrite
-
     run = workspace.new_run_dir(spark, "silver_to_gold")
-    write_overwrite(silver(spark, root), f"{run}/silver")
-    return build_gold(spark, spark.read.parquet(f"{run}/silver"), f"{run}/gold")
+    message_flow.write_overwrite(silver(spark, root), f"{run}/silver")
+    return message_flow.build_gold(spark, spark.read.parquet(f"{run}/silver"), f"{run}/gold")
 
 
 def streaming_elt(spark: SparkSession, root: str) -> DataFrame:
     """Run the message ELT end to end over the log; report rows per written dataset."""
-    from tarmac import workspace
-    from tarmac.plans import message_flow
-
     return message_flow.streaming_elt(spark, given_log(root), workspace.new_run_dir(spark, "streaming_elt"))
 
 
 def publish_topics(spark: SparkSession, root: str) -> DataFrame:
     """Publish the raw rows as messages to a new file-backed topic log; messages per topic."""
-    from tarmac import workspace
-    from tarmac.plans.message_flow import publish_topics as publish
-    from tarmac.sources.topic_log import FileTopicLog
-
     log = FileTopicLog(f"{workspace.new_run_dir(spark, 'publish_topics')}/log")
-    return publish(log, tables.raw_flights(spark, root), tables.raw_airlines(spark, root),
-                   tables.raw_airports(spark, root))
+    return message_flow.publish_topics(log, tables.raw_flights(spark, root), tables.raw_airlines(spark, root),
+                                       tables.raw_airports(spark, root))
 
 
 def _streaming_kpis(spark: SparkSession, root: str, table: str) -> DataFrame:
-    from tarmac import workspace
-    from tarmac.streaming.bronze import await_all
-    from tarmac.streaming.kpis import read_streaming_kpis, start_streaming_kpis
-
     run = workspace.new_run_dir(spark, f"streaming_{table}")
     b = bronze_batch(spark, root)
-    await_all([start_streaming_kpis(spark, given_log(root), b["airlines"], b["airports"], table,
-                                    f"{run}/table", f"{run}/checkpoint")])
-    return read_streaming_kpis(spark, f"{run}/table")
+    bronze.await_all([kpis.start_streaming_kpis(spark, given_log(root), b["airlines"], b["airports"], table,
+                                                f"{run}/table", f"{run}/checkpoint")])
+    return kpis.read_streaming_kpis(spark, f"{run}/table")
 
 
 def streaming_airline_performance(spark: SparkSession, root: str) -> DataFrame:
@@ -413,77 +399,53 @@ def streaming_delay_by_month_weekday(spark: SparkSession, root: str) -> DataFram
 
 def stream_dedup_replayed_messages(spark: SparkSession, root: str) -> DataFrame:
     """First copy of every flight message, kept by a stream over the log."""
-    from tarmac import workspace
-    from tarmac.streaming.bronze import await_all
-    from tarmac.streaming.dedup import read_first_copies, start_dedup_stream
-
     run = workspace.new_run_dir(spark, "stream_dedup")
-    await_all([start_dedup_stream(spark, given_log(root), f"{run}/changes", f"{run}/checkpoint")])
-    return read_first_copies(spark, f"{run}/changes")
+    bronze.await_all([dedup.start_dedup_stream(spark, given_log(root), f"{run}/changes", f"{run}/checkpoint")])
+    return dedup.read_first_copies(spark, f"{run}/changes")
 
 
 def quarantine_malformed_messages(spark: SparkSession, root: str) -> DataFrame:
     """Stream the log, quarantining undecodable messages and passing the rest to bronze."""
-    from tarmac import workspace
-    from tarmac.streaming.bronze import BronzeTarget, await_all
-    from tarmac.streaming.quarantine import read_quarantine, start_clean_bronze, start_quarantine
-
     run = workspace.new_run_dir(spark, "quarantine")
     log = given_log(root)
-    queries = [start_quarantine(spark, log, f"{run}/quarantine", f"{run}/quarantine_checkpoint")]
-    queries += [start_clean_bronze(spark, log, t, BronzeTarget.under(f"{run}/bronze", t))
+    queries = [quarantine.start_quarantine(spark, log, f"{run}/quarantine", f"{run}/quarantine_checkpoint")]
+    queries += [quarantine.start_clean_bronze(spark, log, t, bronze.BronzeTarget.under(f"{run}/bronze", t))
                 for t in ("flights", "airlines", "airports")]
-    await_all(queries)
-    return read_quarantine(spark, f"{run}/quarantine")
+    bronze.await_all(queries)
+    return quarantine.read_quarantine(spark, f"{run}/quarantine")
 
 
 # --- batch ELT and maintenance ----------------------------------------------------------
 
 def batch_elt(spark: SparkSession, root: str) -> DataFrame:
     """Run the batch ELT into the layer databases; rows per written table."""
-    from tarmac import workspace
-    from tarmac.plans.batch_elt import run_batch_elt
-
-    return run_batch_elt(spark, tables.raw_flights(spark, root), tables.raw_airlines(spark, root),
-                         tables.raw_airports(spark, root), workspace.new_run_dir(spark, "warehouse"))
+    return batch_plan.run_batch_elt(spark, tables.raw_flights(spark, root), tables.raw_airlines(spark, root),
+                                    tables.raw_airports(spark, root), workspace.new_run_dir(spark, "warehouse"))
 
 
 def table_inventory(spark: SparkSession, root: str) -> DataFrame:
     """Run the batch ELT, then list every table of its layers with its row count."""
-    from tarmac.plans.batch_elt import table_inventory as inventory
-
     batch_elt(spark, root).collect()
-    return inventory(spark)
+    return batch_plan.table_inventory(spark)
 
 
 def cleaned_flights_partitioned_write(spark: SparkSession, root: str) -> DataFrame:
     """Write cleaned flights partitioned by year and month; rows per partition."""
-    from tarmac import workspace
-    from tarmac.plans.maintenance import write_partitioned_by_month
-
     path = f"{workspace.new_run_dir(spark, 'cleaned_flights_by_month')}/flights"
-    return write_partitioned_by_month(cleaned_flights(spark, root), path)
+    return maintenance.write_partitioned_by_month(cleaned_flights(spark, root), path)
 
 
 def incremental_gold_merge(spark: SparkSession, root: str) -> DataFrame:
     """Build carrier KPIs from months 1-6, merge the other months in, return the table."""
-    from pyspark.sql import functions as F
-
-    from tarmac import workspace
-    from tarmac.plans.maintenance import carrier_table, merge_carrier_batch, start_carrier_store
-
     store = workspace.new_run_dir(spark, "carrier_kpi_store")
     flights = cleaned_flights(spark, root)
-    history = flights.where(F.col("month").between(1, 6))
-    batch = flights.where(~F.coalesce(F.col("month").between(1, 6), F.lit(False)))
-    version = start_carrier_store(history, store)
-    version = merge_carrier_batch(spark, store, version, batch)
-    return carrier_table(spark, store, version, cleaned_airlines(spark, root))
+    first_half = F.coalesce(F.col("month").between(1, 6), F.lit(False))
+    version = maintenance.start_carrier_store(flights.where(first_half), store)
+    version = maintenance.merge_carrier_batch(spark, store, version, flights.where(~first_half))
+    return maintenance.carrier_table(spark, store, version, cleaned_airlines(spark, root))
 
 
 def flow_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     """Total flights per carrier under the batch rules and the message rules, side by side."""
-    from tarmac.plans.maintenance import flow_reconciliation as reconcile
-
-    return reconcile(tables.raw_flights(spark, root), tables.raw_airlines(spark, root),
-                     tables.raw_airports(spark, root))
+    return maintenance.flow_reconciliation(tables.raw_flights(spark, root), tables.raw_airlines(spark, root),
+                                           tables.raw_airports(spark, root))

@@ -31,7 +31,7 @@ MONTH_WEEKDAY_MEASURES = [
 MONTHLY_TREND_MEASURES = ["total_flights", "cancellation_rate_pct", "avg_arrival_delay_min", "on_time_rate_pct"]
 
 
-def _measure_columns(measures, fractional: bool):
+def measure_columns(measures, fractional: bool):
     v = kpi_values(fractional)
     out = []
     for m in measures:
@@ -44,7 +44,7 @@ def kpi_table(flights: DataFrame, keys: list[str], measures, fractional: bool =
     """Group flights by ``keys`` and compute the chosen measures."""
     s = status or (message_status() if fractional else cleaned_status())
     state = flights.groupBy(*keys).agg(*kpi_state(s))
-    return state.select(*keys, *_measure_columns(measures, fractional))
+    return state.select(*keys, *measure_columns(measures, fractional))
 
 
 def day_name(c: Column) -> Column:
@@ -67,7 +67,7 @@ def airline_performance(flights: DataFrame, airlines: DataFrame,
         "iata_code", "cleaned airlines", max_broadcast_rows)
     state = flights.groupBy(F.col("airline").alias("iata_code")).agg(*kpi_state(cleaned_status()))
     joined = state.join(names, "iata_code", "left")
-    return joined.select("iata_code", "airline_name", *_measure_columns(AIRLINE_MEASURES, False))
+    return joined.select("iata_code", "airline_name", *measure_columns(AIRLINE_MEASURES, False))
 
 
 def airport_delay_summary(flights: DataFrame, airports: DataFrame,
@@ -78,7 +78,7 @@ def airport_delay_summary(flights: DataFrame, airports: DataFrame,
         "iata_code", "cleaned airports", max_broadcast_rows)
     state = flights.groupBy(F.col("origin_airport").alias("iata_code")).agg(*kpi_state(cleaned_status()))
     joined = state.join(names, "iata_code", "left")
-    return joined.select("iata_code", "airport_name", "city", "state", *_measure_columns(AIRPORT_MEASURES, False))
+    return joined.select("iata_code", "airport_name", "city", "state", *measure_columns(AIRPORT_MEASURES, False))
 
 
 def delay_by_month_weekday(flights: DataFrame) -> DataFrame:

@@ -68,14 +68,14 @@ def gold_tables(flights: DataFrame, airlines: DataFrame, airports: DataFrame) ->
 
     airline = (part("airline_performance").withColumnRenamed("airline", "iata_code")
                .join(names_a, "iata_code", "left")
-               .select("iata_code", "airline_name", *marts._measure_columns(marts.AIRLINE_MEASURES, False)))
+               .select("iata_code", "airline_name", *marts.measure_columns(marts.AIRLINE_MEASURES, False)))
     airport = (part("airport_delay_summary").withColumnRenamed("origin_airport", "iata_code")
                .join(names_p, "iata_code", "left")
                .select("iata_code", "airport_name", "city", "state",
-                       *marts._measure_columns(marts.AIRPORT_MEASURES, False)))
+                       *marts.measure_columns(marts.AIRPORT_MEASURES, False)))
     mwd = part("delay_by_month_weekday").select(
         "month", "day_of_week", marts.day_name(F.col("day_of_week")).alias("day_name"),
-        *marts._measure_columns(marts.MONTH_WEEKDAY_MEASURES, False))
+        *marts.measure_columns(marts.MONTH_WEEKDAY_MEASURES, False))
     return state, {"airline_performance": airline, "airport_delay_summary": airport,
                    "delay_by_month_weekday": mwd}
 

@@ -68,7 +68,7 @@ def carrier_table(spark: SparkSession, root: str, version: int, airlines: DataFr
                           "iata_code", "cleaned airlines")
     state = spark.read.parquet(_state_path(root, version)).select("iata_code", *STATE_COLUMNS)
     return (state.join(names, "iata_code", "left")
-            .select("iata_code", "airline_name", *marts._measure_columns(marts.AIRLINE_MEASURES, False)))
+            .select("iata_code", "airline_name", *marts.measure_columns(marts.AIRLINE_MEASURES, False)))
 
 
 # --- flow reconciliation ----------------------------------------------------------

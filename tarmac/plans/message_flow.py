@@ -92,7 +92,7 @@ def gold_from_silver(silver: DataFrame) -> tuple[DataFrame, dict[str, DataFrame]
     for name, keys in GOLD_KEYS.items():
         gid = sum(1 << (len(cols) - 1 - i) for i, c in enumerate(cols) if c not in keys)
         part = state.where(F.col("gid") == F.lit(gid))
-        tables[name] = part.select(*keys, *marts._measure_columns(GOLD_MEASURES[name], True))
+        tables[name] = part.select(*keys, *marts.measure_columns(GOLD_MEASURES[name], True))
     return state, tables
 
 

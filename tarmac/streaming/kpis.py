@@ -35,7 +35,7 @@ def streaming_kpi_table(spark: SparkSession, log, airlines: DataFrame, airports:
     silver = silver_flights(flights, airlines, airports)
     keys = GOLD_KEYS[table]
     state = silver.groupBy(*keys).agg(*kpi_state(message_status()))
-    return state.select(*keys, *marts._measure_columns(GOLD_MEASURES[table], True))
+    return state.select(*keys, *marts.measure_columns(GOLD_MEASURES[table], True))
 
 
 def start_streaming_kpis(spark: SparkSession, log, airlines: DataFrame, airports: DataFrame, table: str,

@@ -26,8 +26,12 @@ def spread(df: DataFrame) -> DataFrame:
     input already has at least as many splits as slots and is left as it is,
     so this never adds a shuffle at scale.
     """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(slots) if df.rdd.getNumPartitions() < slots else df
+    try:
+        slots = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:  # sessions without a driver-side context (Spark Connect) keep the file splits
+        return df
+    return df.repartition(slots) if splits < slots else df
 
 
 def raw_flights(spark: SparkSession, root: str) -> DataFrame:

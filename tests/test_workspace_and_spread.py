@@ -1,0 +1,21 @@
+"""Run folders come from the session's checkpoint folder; spreading never reshuffles large inputs."""
+
+from __future__ import annotations
+
+from tarmac import workspace
+from tarmac.sources.tables import spread
+
+
+def test_run_dirs_live_under_the_checkpoint_folder(spark):
+    root = spark.conf.get("spark.checkpoint.dir")
+    a, b = workspace.new_run_dir(spark, "x"), workspace.new_run_dir(spark, "x")
+    assert a.startswith(root) and b.startswith(root) and a != b
+
+
+def test_spread_only_when_splits_are_fewer_than_slots(spark):
+    slots = spark.sparkContext.defaultParallelism
+    few = spark.range(100).coalesce(1)
+    many = spark.range(0, 1000, 1, slots * 2)
+    assert spread(few).rdd.getNumPartitions() == slots
+    plan = spread(many)._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan

@@ -13,9 +13,14 @@ def table_path(root: str, name: str) -> str:
     return os.path.join(root, f"{name}.parquet")
 
 
-def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """The table ``name`` under ``root``; a missing table raises."""
-    return spread(spark.read.parquet(table_path(root, name)))
+def read_table(spark: SparkSession, root: str, name: str, spread_rows: bool = False) -> DataFrame:
+    """The table ``name`` under ``root``; a missing table raises.
+
+    ``spread_rows`` is for fact tables whose rows get expensive per-row work;
+    lookups are small and are read as they are.
+    """
+    df = spark.read.parquet(table_path(root, name))
+    return spread(df) if spread_rows else df
 
 
 def spread(df: DataFrame) -> DataFrame:
@@ -35,7 +40,7 @@ def spread(df: DataFrame) -> DataFrame:
 
 
 def raw_flights(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "flights").select(*RAW_FLIGHT_COLUMNS)
+    return read_table(spark, root, "flights", spread_rows=True).select(*RAW_FLIGHT_COLUMNS)
 
 
 def raw_airlines(spark: SparkSession, root: str) -> DataFrame:

@@ -143,7 +143,7 @@ def dedupe_rows(df: DataFrame) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) over views named flights, airlines and airports.
+# Equivalent SQL (DuckDB) over views named flights, airlines and airports.
 
 def _blank(c: str) -> str:
     return f"coalesce(trim({c}, ' '), '') = ''"

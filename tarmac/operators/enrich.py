@@ -99,7 +99,7 @@ def complete_silver_flights(bronze_flights: DataFrame, bronze_airlines: DataFram
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB): silver over the whole topic log.
+# Equivalent SQL (DuckDB): silver over the whole topic log.
 
 def _silver_sql(complete: bool) -> str:
     from tarmac.schemas import BRONZE_SCHEMAS

@@ -166,7 +166,7 @@ def approx_delay_quantiles_by_airline(flights: DataFrame, accuracy: int = 10_000
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB).  R(n, c) rounds the exact ratio n / c half away
+# Equivalent SQL (DuckDB).  R(n, c) rounds the exact ratio n / c half away
 # from zero to two places using integer arithmetic only.
 
 def _round_sql(n: str, c: str) -> str:

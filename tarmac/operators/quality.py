@@ -277,7 +277,7 @@ def contract_conformance(gold: dict[str, DataFrame], spec: dict = GOLD_CONTRACT)
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB).
+# Equivalent SQL (DuckDB).
 
 def _r(n: str, c: str) -> str:
     return marts._round_sql(n, c)

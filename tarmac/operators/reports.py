@@ -72,7 +72,7 @@ def airline_monthly_rank(trend: DataFrame) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB).
+# Equivalent SQL (DuckDB).
 
 TOP_AIRLINES_BY_DELAY_SQL = f"""
 SELECT airline_name, iata_code, total_flights, avg_arrival_delay_min, on_time_rate_pct, cancellation_rate_pct

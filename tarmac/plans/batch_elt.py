@@ -126,7 +126,7 @@ def table_inventory(spark: SparkSession, layers: dict[str, str] = DEFAULT_LAYERS
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB): table sizes after a run over the raw views.
+# Equivalent SQL (DuckDB): table sizes after a run over the raw views.
 
 def _sizes_sql(layer_col: str, table_col: str, count_col: str) -> str:
     sources = {

@@ -96,7 +96,7 @@ def flow_reconciliation(flights: DataFrame, airlines: DataFrame, airports: DataF
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB).
+# Equivalent SQL (DuckDB).
 
 CLEANED_FLIGHTS_PARTITIONED_WRITE_SQL = (
     f"SELECT year, month, count(*) AS row_count FROM ({clean.CLEAN_FLIGHTS_SQL}) AS f GROUP BY year, month")

@@ -132,7 +132,7 @@ def streaming_elt(spark: SparkSession, log, root: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB).
+# Equivalent SQL (DuckDB).
 
 PUBLISH_TOPICS_SQL = """
 SELECT 'flights' AS topic, count(*) AS messages FROM flights

@@ -72,7 +72,7 @@ def decode_messages(messages: DataFrame, schema: T.StructType, keep: tuple[str,
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) for decoding the topic log.
+# Equivalent SQL (DuckDB) for decoding the topic log.
 
 def _typed_sql(field: str, dtype: T.DataType) -> str:
     return typed_text_sql(f"json_extract_string(j, '$.{field}')", dtype)

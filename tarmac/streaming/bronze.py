@@ -92,7 +92,7 @@ def replay_to_bronze(spark: SparkSession, log, topic: str, root: str) -> tuple[B
     return target, stream_to_bronze(spark, log, topic, target)
 
 
-# Reference SQL (DuckDB): bronze datasets as decoded from the whole log.
+# Equivalent SQL (DuckDB): bronze datasets as decoded from the whole log.
 BRONZE_FLIGHTS_SQL = decoded_topic_sql("flights", BRONZE_SCHEMAS["flights"])
 BRONZE_AIRLINES_SQL = decoded_topic_sql("airlines", BRONZE_SCHEMAS["airlines"])
 BRONZE_AIRPORTS_SQL = decoded_topic_sql("airports", BRONZE_SCHEMAS["airports"])

@@ -58,7 +58,7 @@ def first_copies_batch(messages: DataFrame) -> DataFrame:
     return _flatten(first_copies(messages.select(*OUTPUT)))
 
 
-# Reference SQL (DuckDB): the first copy of every distinct flight message.
+# Equivalent SQL (DuckDB): the first copy of every distinct flight message.
 FIRST_COPIES_SQL = """
 SELECT partition_no, msg_offset, sent_at, msg_key, msg_value FROM (
   SELECT *, row_number() OVER (PARTITION BY msg_key, msg_value ORDER BY sent_at, partition_no, msg_offset) AS rn

@@ -44,7 +44,7 @@ def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).select(*QUARANTINE_COLUMNS)
 
 
-# Reference SQL (DuckDB): messages that are not one JSON object.
+# Equivalent SQL (DuckDB): messages that are not one JSON object.
 MALFORMED_MESSAGES_SQL = """
 SELECT topic, partition_no, msg_offset, msg_value FROM topic_messages
 WHERE NOT CASE WHEN json_valid(decode(msg_value)) THEN json_type(decode(msg_value)) = 'OBJECT' ELSE false END

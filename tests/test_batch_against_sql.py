@@ -1,4 +1,4 @@
-"""Batch jobs compared with their DuckDB reference SQL on generated and odd tables."""
+"""Batch jobs compared with their equivalent DuckDB SQL on generated and odd tables."""
 
 from __future__ import annotations
 
@@ -64,7 +64,7 @@ def test_generated_tables(spark, sf001, name, job, sql, ordered):
 
 
 # Jobs that never cast cleaned flights strictly; on the odd tables they must
-# match the reference SQL row for row.
+# match the equivalent SQL row for row.
 RAW_ONLY = {
     "clean_airlines", "clean_airports", "filter_required_fields", "filter_iata_codes",
     "clean_flights_lenient", "dedupe_flights", "raw_row_counts", "airline_key_violations",

@@ -7,7 +7,7 @@ import pytest
 from tarmac.operators import clean, marts, quality, reports
 from tarmac.schemas import RAW_AIRLINE_COLUMNS, RAW_AIRPORT_COLUMNS, RAW_FLIGHT_COLUMNS
 
-# (airline, origin, dest, month, day, weekday, dep, arr, cancelled); year 2015.
+# Made-up flights for the test: (airline, origin, dest, month, day, weekday, dep, arr, cancelled), year 2015.
 ROWS = [
     ("AA", "ATL", "JFK", "1", "1", "4", "10", "20", "0"),       # late flight
     ("AA", " atl ", "JFK", "1", "1", "4", "-5", "0", "0"),      # normalised code; 0 is on time

@@ -1,4 +1,4 @@
-"""Message flow, streams and ELT plans, compared with reference SQL or round trips."""
+"""Message flow, streams and ELT plans, compared with equivalent SQL or round trips."""
 
 from __future__ import annotations
 

@@ -51,3 +51,15 @@ def test_group_totals_add_up(spark, sf001):
     assert totals[0] == n and totals[1] + totals[2] <= n
     assert jobs.airport_delay_summary(spark, sf001).agg(F.sum("total_departures")).first()[0] == n
     assert jobs.route_delay_summary(spark, sf001).agg(F.sum("total_flights")).first()[0] == n
+
+
+def test_late_messages_same_for_any_chunk_size(spark, sf001):
+    """The chunked prefix maximum must not depend on how offsets are cut into chunks."""
+    from tarmac.operators import quality
+    from tarmac.sources import tables
+    from tests.oracle import assert_same_rows, duckdb_rows
+
+    log = tables.read_table(spark, sf001, "topic_messages")
+    want = duckdb_rows(sf001, quality.LATE_MESSAGES_BY_PARTITION_SQL)
+    for chunk in (1, 7, 100, 1 << 20):
+        assert_same_rows(quality.late_messages_by_partition(log, chunk_size=chunk).collect(), want)

@@ -108,6 +108,11 @@ def cancellation_reason_by_airline(spark: SparkSession, root: str) -> DataFrame:
     return marts.cancellation_reason_by_airline(cleaned_flights(spark, root))
 
 
+def diversion_summary_by_airline(spark: SparkSession, root: str) -> DataFrame:
+    """Diverted flights per carrier, and how many of them the on-time rule counts as on time."""
+    return marts.diversion_summary_by_airline(cleaned_flights(spark, root))
+
+
 def approx_distinct_tails_by_airline(spark: SparkSession, root: str) -> DataFrame:
     """Estimated distinct aircraft per carrier."""
     return marts.approx_distinct_tails_by_airline(cleaned_flights(spark, root))

@@ -144,6 +144,24 @@ def cancellation_reason_by_airline(flights: DataFrame) -> DataFrame:
                         rounded_pct(F.col("cancelled_flights"), total).alias("share_pct"))
 
 
+def diversion_summary_by_airline(flights: DataFrame) -> DataFrame:
+    """Per-carrier diversions among operated flights.
+
+    A diverted flight has no arrival delay, so the on-time rule (arrival
+    delay NULL or at most 0) counts it as on time; ``diverted_counted_on_time``
+    shows how many on-time flights are such diversions.
+    """
+    operated = ~F.col("cancelled")
+    diverted = operated & F.coalesce(F.col("diverted"), F.lit(False))
+    return (flights.groupBy(F.col("airline").alias("iata_code"))
+            .agg(F.count_if(operated).alias("operated_flights"),
+                 F.count_if(diverted).alias("diverted_flights"),
+                 F.count_if(diverted & F.col("arrival_delay").isNull()).alias("diverted_counted_on_time"))
+            .select("iata_code", "operated_flights", "diverted_flights",
+                    rounded_pct(F.col("diverted_flights"), F.col("operated_flights")).alias("diversion_rate_pct"),
+                    "diverted_counted_on_time"))
+
+
 def approx_distinct_tails_by_airline(flights: DataFrame, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct tail numbers per carrier (0 without any)."""
     return flights.groupBy(F.col("airline").alias("iata_code")).agg(
@@ -275,3 +293,15 @@ SILVER_AIRLINE_PERFORMANCE_SQL = silver_kpi_sql(_silver_sql(), ["AIRLINE", "AIRL
 SILVER_AIRPORT_DELAY_SUMMARY_SQL = silver_kpi_sql(
     _silver_sql(), ["ORIGIN_AIRPORT", "ORIGIN_AIRPORT_NAME", "ORIGIN_CITY", "ORIGIN_STATE"], AIRPORT_MEASURES)
 SILVER_DELAY_BY_MONTH_WEEKDAY_SQL = silver_kpi_sql(_silver_sql(), ["MONTH", "DAY_OF_WEEK"], MONTH_WEEKDAY_MEASURES)
+
+DIVERSION_SUMMARY_BY_AIRLINE_SQL = f"""
+SELECT iata_code, operated_flights, diverted_flights,
+       {_round_sql('100 * CAST(diverted_flights AS HUGEINT)', 'operated_flights')} AS diversion_rate_pct,
+       diverted_counted_on_time
+FROM (SELECT airline AS iata_code,
+             count(*) FILTER (WHERE NOT cancelled) AS operated_flights,
+             count(*) FILTER (WHERE NOT cancelled AND coalesce(diverted, false)) AS diverted_flights,
+             count(*) FILTER (WHERE NOT cancelled AND coalesce(diverted, false) AND arrival_delay IS NULL)
+               AS diverted_counted_on_time
+      FROM ({clean.CLEAN_FLIGHTS_SQL}) AS f GROUP BY airline) AS d
+"""

@@ -23,6 +23,7 @@ CASES = [
     ("delay_cause_breakdown", jobs.delay_cause_breakdown, marts.DELAY_CAUSE_BREAKDOWN_SQL, False),
     ("cancellation_reason_by_airline", jobs.cancellation_reason_by_airline,
      marts.CANCELLATION_REASON_BY_AIRLINE_SQL, False),
+    ("diversion_summary_by_airline", jobs.diversion_summary_by_airline, marts.DIVERSION_SUMMARY_BY_AIRLINE_SQL, False),
     ("top_airports_by_delay", jobs.top_airports_by_delay, reports.TOP_AIRPORTS_BY_DELAY_SQL, True),
     ("delay_heatmap", jobs.delay_heatmap, reports.DELAY_HEATMAP_SQL, True),
     ("airport_ranking", jobs.airport_ranking, reports.AIRPORT_RANKING_SQL, True),

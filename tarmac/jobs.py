@@ -227,8 +227,8 @@ def departure_delay_completeness(spark: SparkSession, root: str) -> DataFrame:
 
 def quality_report(spark: SparkSession, root: str, min_rows: int = quality.DEFAULT_MIN_ROWS) -> DataFrame:
     """The five declared quality metrics with thresholds and pass flags."""
-    return quality.quality_report(cleaned_flights(spark, root), airline_performance(spark, root),
-                                  tables.raw_flights(spark, root), min_rows)
+    return quality.quality_report_single_pass(cleaned_flights(spark, root), cleaned_airlines(spark, root),
+                                              tables.raw_flights(spark, root), min_rows)
 
 
 def cancelled_without_delay(spark: SparkSession, root: str) -> DataFrame:

@@ -111,7 +111,41 @@ def quality_report(flights: DataFrame, performance: DataFrame, raw_flights: Data
                                                F.col("iata_uniqueness_pct").alias("value"))
     rej = iata_rejection_rate(raw_flights).select(F.lit("rejection_rate_pct").alias("metric"),
                                                   F.col("rejection_rate_pct").alias("value"))
-    values = cleaned_rows.unionByName(uniq).unionByName(rej)
+    return _with_thresholds(cleaned_rows.unionByName(uniq).unionByName(rej), min_rows)
+
+
+def quality_report_single_pass(flights: DataFrame, airlines: DataFrame, raw_flights: DataFrame,
+                               min_rows: int = DEFAULT_MIN_ROWS) -> DataFrame:
+    """The five metrics with one aggregation over the cleaned flights.
+
+    The carrier KPI table has one row per carrier code of the cleaned
+    flights (its lookup must have unique codes, checked here as in the KPI
+    build), so its uniqueness metric, the row count and both completeness
+    metrics all follow from per-carrier counts.  Those counts come from one
+    partial-aggregated shuffle instead of a second pass over the flights.
+    """
+    from tarmac.functions.measures import cleaned_status, kpi_state
+    from tarmac.operators.lookups import unique_lookup
+
+    unique_lookup(airlines.select("iata_code"), "iata_code", "cleaned airlines")
+    per_code = flights.groupBy(F.col("airline").alias("iata_code")).agg(
+        *kpi_state(cleaned_status()), F.count("flight_date").alias("dated_flights"))
+    totals = per_code.agg(
+        F.sum("total_flights").cast("double").alias("row_count"),
+        rounded_pct(F.sum("dated_flights"), F.sum("total_flights")).alias("flight_date_completeness_pct"),
+        rounded_pct(F.sum("dep_delay_n"), F.sum("operated_flights")).alias("departure_delay_completeness_pct"),
+        rounded_pct(F.count_distinct("iata_code"), F.count(F.lit(1))).alias("iata_uniqueness_pct"),
+    )
+    cleaned_rows = totals.select(F.expr(
+        "stack(4, 'row_count', coalesce(row_count, 0D), 'flight_date_completeness_pct', flight_date_completeness_pct, "
+        "'iata_uniqueness_pct', iata_uniqueness_pct, "
+        "'departure_delay_completeness_pct', departure_delay_completeness_pct) AS (metric, value)"))
+    rej = iata_rejection_rate(raw_flights).select(F.lit("rejection_rate_pct").alias("metric"),
+                                                  F.col("rejection_rate_pct").alias("value"))
+    return _with_thresholds(cleaned_rows.unionByName(rej), min_rows)
+
+
+def _with_thresholds(values: DataFrame, min_rows: int) -> DataFrame:
     spec = {
         "row_count": (">", float(min_rows)),
         "flight_date_completeness_pct": (">", 99.9),

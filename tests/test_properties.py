@@ -63,3 +63,14 @@ def test_late_messages_same_for_any_chunk_size(spark, sf001):
     want = duckdb_rows(sf001, quality.LATE_MESSAGES_BY_PARTITION_SQL)
     for chunk in (1, 7, 100, 1 << 20):
         assert_same_rows(quality.late_messages_by_partition(log, chunk_size=chunk).collect(), want)
+
+
+def test_single_pass_quality_report_equals_composed_report(spark, sf001):
+    from tarmac.operators import quality
+    from tarmac.sources import tables
+
+    flights = jobs.cleaned_flights(spark, sf001)
+    composed = quality.quality_report(flights, jobs.airline_performance(spark, sf001), tables.raw_flights(spark, sf001))
+    single = quality.quality_report_single_pass(flights, jobs.cleaned_airlines(spark, sf001),
+                                                tables.raw_flights(spark, sf001))
+    assert sorted(composed.collect()) == sorted(single.collect())

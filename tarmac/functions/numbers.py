@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tarmac.functions.text import col, trimmed
+from tarmac.functions.text import trimmed
 
 INTEGER_TEXT = r"\A[+-]?[0-9]+\z"
 DECIMAL_TEXT = r"\A[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
@@ -67,4 +67,4 @@ def require_not_null(value: Column, message: str, guard: Column | None = None) -
     return F.when(bad, F.raise_error(F.lit(message))).otherwise(value)
 
 
-__all__ = ["parse_int", "parse_double", "parse_double_strict", "flag", "require_not_null", "col"]
+__all__ = ["parse_int", "parse_double", "parse_double_strict", "flag", "require_not_null"]

@@ -15,13 +15,3 @@ def date_from_parts(year: Column, month: Column, day: Column) -> Column:
     first = F.when(year.between(1, 9999) & month.between(1, 12), F.make_date(year, month, F.lit(1)))
     valid = day.between(F.lit(1), F.dayofmonth(F.last_day(first)))
     return F.when(valid, F.make_date(year, month, day))
-
-
-def date_from_parts_strict(year: Column, month: Column, day: Column, guard: Column | None = None) -> Column:
-    """As :func:`date_from_parts`, but an impossible date fails the job."""
-    date = date_from_parts(year, month, day)
-    bad = year.isNotNull() & month.isNotNull() & day.isNotNull() & date.isNull()
-    if guard is not None:
-        bad = guard & bad
-    msg = F.concat(F.lit("impossible date: "), F.concat_ws("-", year, month, day))
-    return F.when(bad, F.raise_error(msg)).otherwise(date)

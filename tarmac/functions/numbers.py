@@ -61,10 +61,4 @@ def flag(c: str | Column, strict: bool = False, name: str | None = None, guard:
     return parse_int(c, strict=strict, name=name, guard=guard) == F.lit(1)
 
 
-def require_not_null(value: Column, message: str, guard: Column | None = None) -> Column:
-    """``value``, failing the job where it is NULL (and ``guard`` holds)."""
-    bad = value.isNull() if guard is None else guard & value.isNull()
-    return F.when(bad, F.raise_error(F.lit(message))).otherwise(value)
-
-
-__all__ = ["parse_int", "parse_double", "parse_double_strict", "flag", "require_not_null"]
+__all__ = ["parse_int", "parse_double", "parse_double_strict", "flag"]

@@ -113,8 +113,7 @@ def clean_flights(raw: DataFrame, strict: bool = True) -> DataFrame:
         else:
             e = parse_int(c)
         parsed.append(e.alias(c))
-    flags = [F.when(F.col(c).isNotNull(), F.col(c) == F.lit(1)).alias(c) if c in CLEAN_FLAG_COLUMNS else F.col(c)
-             for c in RAW_FLIGHT_COLUMNS]
+    flags = [(F.col(c) == F.lit(1)).alias(c) if c in CLEAN_FLAG_COLUMNS else F.col(c) for c in RAW_FLIGHT_COLUMNS]
     date = date_from_parts(F.col("year"), F.col("month"), F.col("day")).alias("flight_date")
     if not strict:
         return kept.select(*parsed).select(*flags, date)

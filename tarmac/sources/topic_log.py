@@ -20,6 +20,10 @@ from pyspark.sql import functions as F
 from tarmac.schemas import TOPIC_LOG_SCHEMA
 
 
+# Upper bound of log files per micro-batch when draining a backlog.
+DEFAULT_FILES_PER_BATCH = 1000
+
+
 def _only_topic(df: DataFrame, topic: str | None) -> DataFrame:
     return df if topic is None else df.where(F.col("topic") == F.lit(topic))
 
@@ -39,8 +43,12 @@ class FileTopicLog:
         return spread(_only_topic(df, topic))
 
     def stream(self, spark: SparkSession, topic: str | None = None,
-               max_files_per_trigger: int | None = None) -> DataFrame:
-        """A streaming read from the earliest message; files are taken oldest first."""
+               max_files_per_trigger: int | None = DEFAULT_FILES_PER_BATCH) -> DataFrame:
+        """A streaming read from the earliest message; files are taken oldest first.
+
+        Each micro-batch takes at most ``max_files_per_trigger`` files, so a
+        large backlog is drained in bounded batches rather than one.
+        """
         r = (spark.readStream.schema(TOPIC_LOG_SCHEMA).option("pathGlobFilter", self.file_pattern)
              .option("latestFirst", "false"))
         if max_files_per_trigger:
@@ -97,9 +105,12 @@ class KafkaTopicLog:
         return self._normalise(r.options(**self.options).option("startingOffsets", "earliest").load())
 
     def stream(self, spark: SparkSession, topic: str | None = None,
-               max_files_per_trigger: int | None = None) -> DataFrame:
+               max_files_per_trigger: int | None = None, max_offsets_per_trigger: int | None = None) -> DataFrame:
+        """A streaming read from the earliest offset; ``max_offsets_per_trigger`` bounds each batch."""
         r = (spark.readStream.format("kafka").option("kafka.bootstrap.servers", self.bootstrap_servers)
              .option("startingOffsets", "earliest").option("failOnDataLoss", "false"))
+        if max_offsets_per_trigger:
+            r = r.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
         r = r.option("subscribe", topic) if topic else r.option("subscribePattern", ".*")
         return self._normalise(r.options(**self.options).load())
 

@@ -37,7 +37,9 @@ class BronzeTarget:
 
 def decoded_topic(spark: SparkSession, log, topic: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Streaming rows of ``topic``, decoded into its bronze schema."""
-    return decode_messages(log.stream(spark, topic, max_files_per_trigger), BRONZE_SCHEMAS[topic])
+    stream = (log.stream(spark, topic, max_files_per_trigger) if max_files_per_trigger
+              else log.stream(spark, topic))
+    return decode_messages(stream, BRONZE_SCHEMAS[topic])
 
 
 def start_bronze_stream(spark: SparkSession, log, topic: str, target: BronzeTarget,

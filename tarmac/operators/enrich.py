@@ -124,3 +124,17 @@ def _silver_sql(complete: bool) -> str:
 
 SILVER_SQL = _silver_sql(complete=False)
 COMPLETE_SILVER_SQL = _silver_sql(complete=True)
+
+
+def _join_sql() -> tuple[str, str]:
+    from tarmac.operators.clean import CLEAN_AIRLINES_SQL, CLEAN_AIRPORTS_SQL, CLEAN_FLIGHTS_SQL
+
+    airline = (f"SELECT f.*, a.airline AS airline_name FROM ({CLEAN_FLIGHTS_SQL}) AS f "
+               f"LEFT JOIN ({CLEAN_AIRLINES_SQL}) AS a ON f.airline = a.iata_code")
+    attrs = ", ".join(f"p.{s} AS {t}" for s, t in ORIGIN_ATTRIBUTES.items())
+    origin = (f"SELECT f.*, {attrs} FROM ({CLEAN_FLIGHTS_SQL}) AS f "
+              f"LEFT JOIN ({CLEAN_AIRPORTS_SQL}) AS p ON f.origin_airport = p.iata_code")
+    return airline, origin
+
+
+JOIN_AIRLINE_SQL, JOIN_ORIGIN_AIRPORT_SQL = _join_sql()

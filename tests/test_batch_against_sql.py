@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tarmac import jobs
-from tarmac.operators import clean, marts, quality, reports
+from tarmac.operators import clean, enrich, marts, quality, reports
 from tests.oracle import assert_same_rows, duckdb_rows
 
 CASES = [
@@ -16,6 +16,8 @@ CASES = [
     ("clean_flights", jobs.cleaned_flights, clean.CLEAN_FLIGHTS_SQL, False),
     ("clean_flights_lenient", jobs.cleaned_flights_lenient, clean.CLEAN_FLIGHTS_LENIENT_SQL, False),
     ("dedupe_flights", jobs.distinct_raw_flights, clean.DEDUPE_FLIGHTS_SQL, False),
+    ("join_airline", jobs.flights_with_airline, enrich.JOIN_AIRLINE_SQL, False),
+    ("join_origin_airport", jobs.flights_with_origin_airport, enrich.JOIN_ORIGIN_AIRPORT_SQL, False),
     ("airport_delay_summary", jobs.airport_delay_summary, marts.AIRPORT_DELAY_SUMMARY_SQL, False),
     ("delay_by_month_weekday", jobs.delay_by_month_weekday, marts.DELAY_BY_MONTH_WEEKDAY_SQL, False),
     ("route_delay_summary", jobs.route_delay_summary, marts.ROUTE_DELAY_SUMMARY_SQL, False),

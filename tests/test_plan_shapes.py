@@ -56,3 +56,15 @@ def test_gold_tables_share_one_aggregation(spark, sf0001):
     state, _ = gold_tables(clean.clean_flights(tables.raw_flights(spark, sf0001)),
                            jobs.cleaned_airlines(spark, sf0001), jobs.cleaned_airports(spark, sf0001))
     assert "Expand" in _plan(state)
+
+
+def test_large_lookups_are_not_forced_into_a_broadcast(spark, sf0001):
+    from tests.oracle import assert_same_rows
+    from tarmac.operators import enrich
+
+    flights, airlines = jobs.cleaned_flights(spark, sf0001), jobs.cleaned_airlines(spark, sf0001)
+    hinted = enrich.join_airline(flights, airlines)
+    unhinted = enrich.join_airline(flights, airlines, max_broadcast_rows=0)
+    assert "strategy=broadcast" in hinted._jdf.queryExecution().analyzed().toString()
+    assert "strategy=broadcast" not in unhinted._jdf.queryExecution().analyzed().toString()
+    assert_same_rows(hinted.collect(), unhinted.collect())

@@ -96,3 +96,20 @@ def test_quarantine_holds_only_malformed(spark, sf001):
     got = jobs.quarantine_malformed_messages(spark, sf001).collect()
     assert len(got) > 0
     assert_same_rows(got, duckdb_rows(sf001, MALFORMED_MESSAGES_SQL))
+
+
+def test_publish_fails_on_a_missing_table_before_sending(spark, sf0001, tmp_path):
+    import os
+
+    import pytest
+
+    from tarmac import workspace
+    from tarmac.plans.message_flow import publish_topics
+    from tarmac.sources import tables
+    from tarmac.sources.topic_log import FileTopicLog
+
+    log_dir = workspace.new_run_dir(spark, "publish_missing") + "/log"
+    with pytest.raises(Exception):
+        publish_topics(FileTopicLog(log_dir), tables.raw_flights(spark, sf0001),
+                       tables.raw_airlines(spark, str(tmp_path)), tables.raw_airports(spark, sf0001))
+    assert not os.path.exists(log_dir)

@@ -43,8 +43,16 @@ def ensure_layer(spark: SparkSession, database: str, warehouse: str) -> None:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{location}'")
 
 
-def replace_table(df: DataFrame, database: str, name: str) -> None:
-    df.write.mode("overwrite").format("parquet").saveAsTable(f"`{database}`.`{name}`")
+def replace_table(df: DataFrame, database: str, name: str, warehouse: str) -> None:
+    """Replace a layer table with ``df``.
+
+    Tables are external, at a fixed path in the layer folder: a run that
+    failed while writing may leave files there, and an overwrite to an
+    explicit path replaces them, where a managed table would refuse the
+    non-empty location on the next run.
+    """
+    path = os.path.join(warehouse, f"{database}.db", name)
+    df.write.mode("overwrite").format("parquet").option("path", path).saveAsTable(f"`{database}`.`{name}`")
 
 
 def gold_tables(flights: DataFrame, airlines: DataFrame, airports: DataFrame) -> tuple[DataFrame, dict[str, DataFrame]]:
@@ -87,17 +95,17 @@ def run_batch_elt(spark: SparkSession, flights: DataFrame, airlines: DataFrame,
         ensure_layer(spark, db, warehouse)
     raw_db, clean_db, gold_db = layers["raw"], layers["cleaned"], layers["gold"]
     for name, df in zip(RAW_TABLES, (airlines, airports, flights)):
-        replace_table(df, raw_db, name)
+        replace_table(df, raw_db, name, warehouse)
     raw = {name: spark.table(f"`{raw_db}`.`{name}`") for name in RAW_TABLES}
-    replace_table(clean.clean_airlines(raw["airlines"]), clean_db, "airlines")
-    replace_table(clean.clean_airports(raw["airports"]), clean_db, "airports")
-    replace_table(clean.clean_flights(raw["flights"], strict=True), clean_db, "flights")
+    replace_table(clean.clean_airlines(raw["airlines"]), clean_db, "airlines", warehouse)
+    replace_table(clean.clean_airports(raw["airports"]), clean_db, "airports", warehouse)
+    replace_table(clean.clean_flights(raw["flights"], strict=True), clean_db, "flights", warehouse)
     cleaned = {name: spark.table(f"`{clean_db}`.`{name}`") for name in RAW_TABLES}
     state, gold = gold_tables(cleaned["flights"], cleaned["airlines"], cleaned["airports"])
     state = state.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         for name, df in gold.items():
-            replace_table(df, gold_db, name)
+            replace_table(df, gold_db, name, warehouse)
     finally:
         state.unpersist()
     return layer_counts(spark, layers)

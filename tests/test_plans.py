@@ -59,6 +59,10 @@ def test_batch_elt_fails_without_replacing_gold(spark, sf0001, odd):
     with pytest.raises(KeyViolation):
         batch_elt.run_batch_elt(spark, good[0], tables.raw_airlines(spark, odd), good[2], warehouse, layers)
     assert sorted(spark.table("gold_failure.airline_performance").collect()) == before
+    # A later good run replaces whatever the failed runs left behind.
+    batch_elt.run_batch_elt(spark, *good, warehouse, layers).collect()
+    assert sorted(spark.table("gold_failure.airline_performance").collect()) == before
+    assert spark.table("cleaned_failure.flights").count() == clean.clean_flights(good[0]).count()
 
 
 def test_incremental_merge_is_order_free(spark, sf001):

@@ -1,0 +1,159 @@
+"""Secrets in text, also where they are wrapped in URL, Unicode, base64 and compressed layers."""
+
+from __future__ import annotations
+
+import base64
+import bz2
+import lzma
+import re
+import zlib
+from collections.abc import Callable, Iterator
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
+
+from tarmac.llm.spans import SPANS, Span, ordered, summarised
+from tarmac.llm.tables import Columns, map_rows, read
+
+KINDS = ("assign", "access", "hex")
+
+_ASSIGN = re.compile(
+    r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.ASCII | re.IGNORECASE
+)
+_ASSIGN_HINTS = ("passw", "secret", "token", "apikey", "api_key")
+_ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
+_HEX = re.compile(r"[0-9a-f]{16,}")
+
+_URL_RUN = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
+_UNICODE_RUN = re.compile(r"(?:\\u[0-9A-Fa-f]{4})+")
+_BASE64 = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}={0,2}")
+
+#: What one compressed layer may unfold to. A larger one is a decompression bomb and stays closed.
+MAX_INFLATED = 64 << 20
+
+#: A layer: its text and, for each character, the span of the document it came from; none for the document itself.
+Layer = tuple[str, list[tuple[int, int]] | None]
+
+
+def find_secrets(docs: DataFrame) -> DataFrame:
+    """The secrets of each text: doc_id and ``found``, an array of spans.
+
+    Kinds are assignments of a password, secret, token or key, cloud access keys
+    and long hexadecimal strings.  Every encoded layer is unwrapped and scanned
+    again until nothing new appears; what it holds is reported at the place of the
+    document that encodes it.  Null and empty texts have no spans, and repeated
+    rows are kept.
+    """
+    schema = StructType([StructField("doc_id", LongType()), StructField("found", SPANS)])
+
+    def build():
+        return lambda rows: {"doc_id": rows["doc_id"], "found": [secret_spans(text or "") for text in rows["text"]]}
+
+    return map_rows(docs.select(F.col("doc_id").cast("long"), "text"), build, schema)
+
+
+def secret_spans(text: str) -> list[dict]:
+    base, added = list(pattern_matches(text)), []
+    work: list[Layer] = [(text, None)]
+    seen = set()
+    while work:
+        layer, origin = work.pop()
+        if origin:
+            added += [(kind, origin[start][0], origin[end - 1][1]) for kind, start, end in pattern_matches(layer)]
+        for inner, source in _unwrapped(layer, origin):
+            place = (inner, source[0][0], source[-1][1])
+            if place not in seen:
+                seen.add(place)
+                work.append((inner, source))
+    return ordered(base, added, KINDS)
+
+
+def pattern_matches(text: str) -> Iterator[Span]:
+    lower = text.lower()
+    if any(hint in lower for hint in _ASSIGN_HINTS):
+        for match in _ASSIGN.finditer(text):
+            if len(match[2]) >= 12:
+                yield "assign", *match.span()
+    if "AKIA" in text:
+        for match in _ACCESS.finditer(text):
+            yield "access", *match.span()
+    for match in _HEX.finditer(text):
+        yield "hex", *match.span()
+
+
+def _unwrapped(text: str, origin: list[tuple[int, int]] | None) -> Iterator[Layer]:
+    """The layers one step below ``text``, each with the places its characters came from."""
+    if "%" in text and _URL_RUN.search(text):
+        yield _unescaped(text, origin, _URL_RUN, 3, lambda run: bytes.fromhex(run.replace("%", "")))
+    if "\\u" in text and _UNICODE_RUN.search(text):
+        yield _unescaped(text, origin, _UNICODE_RUN, 6, _utf16)
+    for match in _BASE64.finditer(text):
+        if inner := _base64_text(match[0]):
+            start, end = match.span()
+            place = (start, end) if origin is None else (origin[start][0], origin[end - 1][1])
+            yield inner, [place] * len(inner)
+
+
+def _unescaped(
+    text: str, origin: list[tuple[int, int]] | None, runs: re.Pattern, width: int, decode: Callable[[str], bytes]
+) -> Layer:
+    """``text`` with every run of escapes, ``width`` characters each, replaced by what it stands for."""
+    places = origin or [(i, i + 1) for i in range(len(text))]
+    out, source, at = [], [], 0
+    for match in runs.finditer(text):
+        start, end = match.span()
+        data = decode(match[0])
+        inner = readable(data) or data.decode("utf-8", "replace")
+        out += [text[at:start], inner]
+        source += places[at:start]
+        if len(inner) * width == end - start:
+            source += [(places[i][0], places[i + width - 1][1]) for i in range(start, end, width)]
+        else:
+            source += [(places[start][0], places[end - 1][1])] * len(inner)
+        at = end
+    return "".join([*out, text[at:]]), source + places[at:]
+
+
+def _utf16(run: str) -> bytes:
+    return bytes.fromhex(run.replace("\\u", "")).decode("utf-16-be", "replace").encode()
+
+
+def _base64_text(blob: str) -> str | None:
+    body = blob.rstrip("=").replace("-", "+").replace("_", "/")
+    if len(body) % 4 == 1:
+        return None
+    return readable(base64.b64decode(body + "=" * (-len(body) % 4)))
+
+
+def readable(data: bytes) -> str | None:
+    """The text that ``data`` holds, after any compression; None if it holds none."""
+    seen = set()
+    while (inflate := _inflater(data)) and data not in seen:
+        seen.add(data)
+        try:
+            data = inflate.decompress(data, MAX_INFLATED + 1)
+        except (OSError, EOFError, ValueError, zlib.error, lzma.LZMAError):
+            return None
+        if len(data) > MAX_INFLATED:
+            return None
+    try:
+        text = data.decode()
+    except UnicodeDecodeError:
+        return None
+    return text if text and "".join(text.split()).isprintable() else None
+
+
+def _inflater(data: bytes):
+    if data[:2] == b"\x1f\x8b" or data[:1] == b"\x78" and int.from_bytes(data[:2]) % 31 == 0:
+        return zlib.decompressobj(wbits=47)
+    if data[:3] == b"BZh":
+        return bz2.BZ2Decompressor()
+    if data[:6] == b"\xfd7zXZ\x00":
+        return lzma.LZMADecompressor()
+    return None
+
+
+def document_secrets(spark: SparkSession, root: str) -> DataFrame:
+    """Secrets of the documents table: counts and a digest of the plain matches, and all spans."""
+    return summarised(find_secrets(read(spark, root, "documents")), KINDS)

@@ -131,7 +131,7 @@ def scored(docs: DataFrame, weights: Weights) -> DataFrame:
 
     def build():
         def logit(text: str) -> float:
-            return weights[""] + sum(weights[term] for term in terms(text) & weights.keys() if term)
+            return weights[""] + sum(weights.get(term, 0.0) for term in terms(text))
 
         def run(rows: Columns) -> Columns:
             logits = np.array([logit(text or "") for text in rows["text"]])

@@ -21,8 +21,10 @@ SAMPLE_PER_CLASS = 2500
 BEGINNINGS = (4, 5, 6)
 #: Voters of each kind. Terms are dealt out to them, so no voter rests on one term alone.
 VOTERS_PER_KIND = 6
-#: A voter's term occurs in this many toxic documents at least, and this share of its documents is toxic.
-MIN_SUPPORT, MIN_PRECISION = 9, 0.9
+#: Of the documents with a voter's term, this share is toxic at least.
+MIN_PRECISION = 0.9
+#: Terms that may pass by chance alone, over the whole vocabulary.
+CHANCE_TERMS = 0.001
 
 _WORD = re.compile(r"[^\W\d_]+")
 
@@ -32,8 +34,7 @@ Weights = dict[str, float]
 def toxicity_scores(docs: DataFrame, labels: DataFrame, sample_per_class: int = SAMPLE_PER_CLASS) -> DataFrame:
     """How likely each text is toxic, from 0 to 1: doc_id and score.
 
-    ``labels`` holds doc_id and label (1 toxic, 0 not).  Half of a labelled sample
-    gives the terms that voters look for.  A generative model then estimates how far
+    ``labels`` holds doc_id and label (1 toxic, 0 not).  A labelled sample gives the terms that voters look for.  A generative model then estimates how far
     to trust each voter, and which ones repeat each other, from their votes on the
     whole sample.  Its posterior labels train the linear classifier that scores all
     texts.  Null and empty texts hold no term and get the lowest score.  Without
@@ -64,7 +65,7 @@ def terms(text: str) -> set[str]:
 def fit(sample: Iterable[tuple[int, int, list[str]]]) -> Weights:
     """Weights of the classifier's terms; the empty term holds the intercept."""
     rows = sorted((doc_id, label, frozenset(found)) for doc_id, label, found in sample)
-    lexicon = sorted(telling_terms(rows[::2]))
+    lexicon = sorted(telling_terms(rows))
     if not lexicon:
         return {"": -1.0}
     column = {term: i for i, term in enumerate(lexicon)}
@@ -78,11 +79,17 @@ def fit(sample: Iterable[tuple[int, int, list[str]]]) -> Weights:
 
 
 def telling_terms(rows: list[tuple[int, int, frozenset[str]]]) -> Iterator[str]:
+    """Terms that occur in toxic documents more often than chance explains, and seldom elsewhere."""
     toxic, other = Counter(), Counter()
     for _, label, found in rows:
         (toxic if label else other).update(found)
+    share = sum(label for _, label, _ in rows) / max(len(rows), 1)
+    if not 0 < share < 1:
+        return
+    repeated = sum(count > 1 for count in toxic.values())
+    support = np.log(max(repeated, 1) / CHANCE_TERMS) / -np.log(share)
     for term, count in toxic.items():
-        if count >= MIN_SUPPORT and count >= MIN_PRECISION * (count + other[term]):
+        if count >= support and count >= MIN_PRECISION * (count + other[term]):
             yield term
 
 

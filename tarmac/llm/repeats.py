@@ -10,13 +10,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, IntegerType, LongType, StructField, StructType
 
-from tarmac.llm.suffixes import sorted_suffixes
+from tarmac.llm.suffixes import sorted_suffixes, words_at
 from tarmac.llm.tables import Columns, map_rows, read, stored
 
 #: Length of the repeated strings, and of the grams that stand for them.
 SPAN, GRAM = 50, 24
 #: Grams in a span. Of these the one with the smallest hash is the span's anchor.
 REACH = SPAN - GRAM + 1
+#: A span reaches this far beyond its gram on one side at least.
+HALF = (SPAN - GRAM) // 2
 CONTEXT = REACH - 1 + SPAN
 
 _BYTE_HASHES = np.random.default_rng(7).integers(1, 1 << 63, 256, dtype=np.uint64)
@@ -48,7 +50,7 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     )
     contexts = _contexts(texts, marks.where("NOT covered"))
     repeated = covered.union(_repeated_spans(contexts))
-    removed = repeated.groupBy("doc_id").agg(F.collect_list(F.array("start", "end")).alias("spans"))
+    removed = repeated.groupBy("doc_id").agg(F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends"))
     return _cut(texts.join(removed, "doc_id", "left"))
 
 
@@ -127,11 +129,11 @@ def _marks(found: DataFrame) -> DataFrame:
 
 
 def _contexts(texts: DataFrame, marks: DataFrame) -> DataFrame:
-    """The bytes around each open anchor: gram, doc_id, start and context."""
+    """The bytes around each open anchor: gram, doc_id, at and context."""
     by_document = marks.groupBy("doc_id").agg(F.collect_list(F.struct("gram", "at")).alias("anchors"))
     schema = StructType(
         [
-            StructField("gram", LongType()), StructField("doc_id", LongType()), StructField("start", LongType()),
+            StructField("gram", LongType()), StructField("doc_id", LongType()), StructField("at", LongType()),
             StructField("context", BinaryType()),
         ]
     )
@@ -140,11 +142,10 @@ def _contexts(texts: DataFrame, marks: DataFrame) -> DataFrame:
         def run(rows: Columns) -> Columns:
             out: Columns = {name: [] for name in schema.names}
             for doc_id, text, found in zip(rows["doc_id"], rows["text"], rows["anchors"], strict=True):
-                for anchor in found:
-                    start = max(anchor["at"] - REACH + 1, 0)
-                    part = text[start : anchor["at"] + SPAN]
-                    for name, value in zip(schema.names, (anchor["gram"], doc_id, start, part), strict=True):
-                        out[name].append(value)
+                out["doc_id"] += [doc_id] * len(found)
+                out["gram"] += [anchor["gram"] for anchor in found]
+                out["at"] += [anchor["at"] for anchor in found]
+                out["context"] += [text[max(anchor["at"] - REACH + 1, 0) : anchor["at"] + SPAN] for anchor in found]
             return out
 
         return run
@@ -177,23 +178,44 @@ def _spans(batches: list[pa.RecordBatch], schema: StructType) -> pa.RecordBatch:
     table = pa.Table.from_batches(batches) if batches else None
     if not table:
         return pa.RecordBatch.from_arrays([pa.array([], pa.int64())] * 3, names=schema.names)
-    doc_ids, starts = (table[name].to_numpy() for name in ("doc_id", "start"))
+    grams, doc_ids, at = (table[name].to_numpy() for name in ("gram", "doc_id", "at"))
     contexts = table["context"].to_pylist()
     sizes = np.array([len(context) for context in contexts])
     text = np.frombuffer(b"".join(contexts) + bytes(8 + SPAN), np.uint8)
+    begins, before = np.cumsum(sizes) - sizes, np.minimum(at, REACH - 1)
+
     spans = np.maximum(sizes - SPAN + 1, 0)
     owner = np.repeat(np.arange(len(sizes)), spans)
     inside = np.arange(len(owner)) - np.repeat(np.cumsum(spans) - spans, spans)
-    order, group = sorted_suffixes(text, (np.cumsum(sizes) - sizes)[owner] + inside, SPAN)
+    left, right = (_met_again(text, begins + before + side, grams) for side in (-HALF, GRAM))
+    hopeful = np.where(before[owner] - inside >= HALF, left[owner], right[owner])
+    owner, inside = owner[hopeful], inside[hopeful]
+
+    order, group = sorted_suffixes(text, begins[owner] + inside, SPAN)
     owner, inside = owner[order], inside[order]
     first = np.minimum.reduceat(doc_ids[owner], np.flatnonzero(np.r_[True, group[1:] != group[:-1]])) if len(order) else []
     again = np.array(first, np.int64)[group] < doc_ids[owner]
-    begin = starts[owner[again]] + inside[again]
+    begin = (at - before)[owner[again]] + inside[again]
     return pa.RecordBatch.from_arrays(
         [pa.array(doc_ids[owner[again]]), pa.array(begin), pa.array(begin + SPAN)], names=schema.names
     )
 
 
+def _met_again(text: np.ndarray, starts: np.ndarray, grams: np.ndarray) -> np.ndarray:
+    """Whether the HALF bytes from each start occur there in another context of the same gram too.
+
+    A span reaches that far beyond its gram on one side at least, so only such spans can repeat.
+    """
+    starts = np.clip(starts, 0, len(text) - HALF)
+    keys = _combined(words_at(text, starts), words_at(text, starts + HALF - 8), 6)
+    keys = _combined(keys, grams.view(np.uint64), 7)
+    order = np.argsort(keys)
+    same = keys[order][1:] == keys[order][:-1]
+    out = np.empty(len(keys), bool)
+    out[order] = np.r_[False, same] | np.r_[same, False]
+    return out
+
+
 def _cut(texts: DataFrame) -> DataFrame:
     schema = StructType(
         [
@@ -204,7 +226,10 @@ def _cut(texts: DataFrame) -> DataFrame:
 
     def build():
         def run(rows: Columns) -> Columns:
-            merged = [_merged(spans or [], len(text)) for spans, text in zip(rows["spans"], rows["text"], strict=True)]
+            merged = [
+                merged_spans(np.array(starts or [], np.int64), np.minimum(ends or [], len(text)).astype(np.int64))
+                for starts, ends, text in zip(rows["starts"], rows["ends"], rows["text"], strict=True)
+            ]
             kept = []
             for text, spans in zip(rows["text"], merged, strict=True):
                 edges = [0, *(edge for span in spans for edge in span), len(text)]
@@ -217,16 +242,12 @@ def _cut(texts: DataFrame) -> DataFrame:
     return map_rows(texts, build, schema)
 
 
-def _merged(spans: list[list[int]], size: int) -> list[list[int]]:
-    """Spans within ``size`` bytes, joined where they touch or overlap."""
-    out: list[list[int]] = []
-    for start, end in sorted(spans):
-        end = min(end, size)
-        if out and start <= out[-1][1]:
-            out[-1][1] = max(out[-1][1], end)
-        elif start < end:
-            out.append([start, end])
-    return out
+def merged_spans(starts: np.ndarray, ends: np.ndarray) -> list[list[int]]:
+    """Spans as [start, end) pairs in order, joined where they touch or overlap."""
+    order = np.argsort(starts)
+    starts, ends = starts[order], np.maximum.accumulate(ends[order])
+    new = np.flatnonzero(np.r_[True, starts[1:] > ends[:-1]]) if len(starts) else np.empty(0, np.int64)
+    return np.stack([starts[new], ends[np.r_[new[1:] - 1, len(ends) - 1]] if len(new) else ends], axis=1).tolist()
 
 
 def document_repeats(spark: SparkSession, root: str) -> DataFrame:

@@ -23,23 +23,10 @@ def _parse(c: str | Column, pattern: str, type_name: str) -> tuple[Column, Colum
     return t, value, present
 
 
-def parse_int(c: str | Column, strict: bool = False, name: str | None = None,
-              guard: Column | None = None) -> Column:
-    """Integer from text; blank gives NULL.
-
-    Text that is not an integer (or overflows) gives NULL, or with ``strict``
-    raises an error.  ``guard`` limits the strict check to rows where it holds,
-    so rows a filter drops can never fail the job even if Catalyst evaluates
-    the expression before that filter.
-    """
-    t, value, present = _parse(c, INTEGER_TEXT, "int")
-    if not strict:
-        return value
-    bad = present & value.isNull()
-    if guard is not None:
-        bad = guard & bad
-    label = name or (c if isinstance(c, str) else "value")
-    return F.when(bad, F.raise_error(F.concat(F.lit(f"malformed integer in {label}: '"), t, F.lit("'")))).otherwise(value)
+def parse_int(c: str | Column) -> Column:
+    """Integer from text; blank text and text that is not an integer of 32 bits give NULL."""
+    _, value, _ = _parse(c, INTEGER_TEXT, "int")
+    return value
 
 
 def parse_double(c: str | Column) -> Column:
@@ -56,9 +43,4 @@ def parse_double_strict(c: str | Column, name: str | None = None) -> Column:
                   F.raise_error(F.concat(F.lit(f"malformed number in {label}: '"), t, F.lit("'")))).otherwise(value)
 
 
-def flag(c: str | Column, strict: bool = False, name: str | None = None, guard: Column | None = None) -> Column:
-    """Boolean flag from integer text: 1 is true, other integers false, blank NULL."""
-    return parse_int(c, strict=strict, name=name, guard=guard) == F.lit(1)
-
-
-__all__ = ["parse_int", "parse_double", "parse_double_strict", "flag"]
+__all__ = ["parse_int", "parse_double", "parse_double_strict"]

@@ -16,7 +16,7 @@ from tarmac.operators import clean, enrich, marts, quality, reports
 from tarmac.plans import batch_elt as batch_plan
 from tarmac.plans import maintenance, message_flow
 from tarmac.schemas import BRONZE_FLIGHT_SCHEMA, BRONZE_SCHEMAS
-from tarmac.sources import tables
+from tarmac.sources import csv, tables
 from tarmac.sources.messages import decode_messages, encode_messages
 from tarmac.sources.topic_log import FileTopicLog
 from tarmac.streaming import bronze, dedup, kpis, quarantine
@@ -263,20 +263,46 @@ def late_messages_by_partition(spark: SparkSession, root: str) -> DataFrame:
 
 
 def contract_conformance(spark: SparkSession, root: str) -> DataFrame:
-    """Violations of the declared gold contract, per table and check."""
-    flights = cleaned_flights(spark, root)
-    return quality.contract_conformance({
-        "airline_performance": marts.airline_performance(flights, cleaned_airlines(spark, root)),
-        "airport_delay_summary": marts.airport_delay_summary(flights, cleaned_airports(spark, root)),
-        "delay_by_month_weekday": marts.delay_by_month_weekday(flights),
-    })
+    """Violations of the declared gold contract, per table and check.
+
+    The three tables come from one aggregation of the flights, kept while they are checked.
+    """
+    state, gold = batch_plan.gold_tables(cleaned_flights(spark, root), cleaned_airlines(spark, root),
+                                         cleaned_airports(spark, root))
+    path = f"{workspace.new_run_dir(spark, 'contract_conformance')}/gold"
+    state.persist()
+    try:
+        for name, table in gold.items():
+            table.write.parquet(f"{path}/{name}")
+    finally:
+        state.unpersist()
+    return quality.contract_conformance({name: spark.read.parquet(f"{path}/{name}") for name in gold})
+
+
+def late_flight_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Delivered flight rows dated earlier than rows loaded before them."""
+    return quality.late_flight_rows(tables.read_table(spark, root, "flight_deliveries"))
+
+
+def rejected_flight_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Set rejected raw flight rows aside with the reasons, load the rest; returns the rejected rows."""
+    run = workspace.new_run_dir(spark, "rejected_flight_rows")
+    raw = tables.raw_flights(spark, root)
+    clean.rejected_flights(raw).write.parquet(f"{run}/quarantine")
+    clean.clean_flights(clean.accepted_flights(raw)).write.parquet(f"{run}/flights")
+    return spark.read.parquet(f"{run}/quarantine")
+
+
+def inbound_delay_effect(spark: SparkSession, root: str) -> DataFrame:
+    """How late inbound aircraft delay the next departure, per carrier."""
+    return marts.inbound_delay_effect(cleaned_flights(spark, root))
 
 
 # --- message flow -----------------------------------------------------------------
 
 def given_log(root: str) -> FileTopicLog:
     """The topic log stored with the raw tables (``topic_messages.parquet``)."""
-    return FileTopicLog(root, "topic_messages.parquet")
+    return FileTopicLog(f"{root}/topic_messages.parque[t]")
 
 
 def bronze_batch(spark: SparkSession, root: str) -> dict[str, DataFrame]:
@@ -422,10 +448,29 @@ def quarantine_malformed_messages(spark: SparkSession, root: str) -> DataFrame:
 
 # --- batch ELT and maintenance ----------------------------------------------------------
 
-def batch_elt(spark: SparkSession, root: str) -> DataFrame:
-    """Run the batch ELT into the layer databases; rows per written table."""
+def batch_elt(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    """Run the batch ELT into the layer databases; rows per written table.
+
+    Tables lie under ``output``, by default a fixed folder in the session's shared
+    folder, so that each run replaces the last one's.
+    """
+    output = output or f"{workspace.shared_root(spark)}/tarmac-warehouse"
     return batch_plan.run_batch_elt(spark, tables.raw_flights(spark, root), tables.raw_airlines(spark, root),
-                                    tables.raw_airports(spark, root), workspace.new_run_dir(spark, "warehouse"))
+                                    tables.raw_airports(spark, root), output)
+
+
+def csv_to_gold(spark: SparkSession, flights: str, airlines: str, airports: str, output: str) -> DataFrame:
+    """Run the batch ELT from three CSV files into tables under ``output``; returns the carrier KPIs."""
+    batch_plan.run_batch_elt(spark, csv.load_raw_flights_csv(spark, flights), csv.load_raw_airlines_csv(spark, airlines),
+                             csv.load_raw_airports_csv(spark, airports), output)
+    return spark.read.parquet(f"{output}/gold.db/airline_performance")
+
+
+def publish_to_gold(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    """Publish the raw rows to topics under ``output`` and process these to gold; returns the carrier KPIs."""
+    output = output or workspace.new_run_dir(spark, "publish_to_gold")
+    return message_flow.publish_to_gold(spark, FileTopicLog(f"{output}/log"), tables.raw_flights(spark, root),
+                                        tables.raw_airlines(spark, root), tables.raw_airports(spark, root), output)
 
 
 def table_inventory(spark: SparkSession, root: str) -> DataFrame:

@@ -94,10 +94,9 @@ def clean_flights(raw: DataFrame, strict: bool = True) -> DataFrame:
     fails on a malformed number, a blank weekday or an impossible date even
     when a downstream query reads only a few columns (a check inside the
     projection would be pruned with the unused columns).  The values are
-    parsed once: they come out of a generator (``inline``) together with the
-    raw text, and the check is a filter on that output, which Catalyst can
-    neither prune nor push below the generator.  Rows dropped by the two
-    filters are never validated.
+    parsed once, inside a generator (``inline``) that checks each row before it
+    emits it, so no filter of a consumer can come before the check.  Rows dropped
+    by the two filters are never validated.
     """
     keep = required_fields_present() & airport_codes_valid()
     kept = raw.where(keep)
@@ -118,18 +117,54 @@ def clean_flights(raw: DataFrame, strict: bool = True) -> DataFrame:
     if not strict:
         return kept.select(*parsed).select(*flags, date)
     raw_text = [F.col(c).alias(f"raw_{c}") for c in numeric]
-    rows = kept.select(F.inline(F.array(F.struct(*parsed, *raw_text))))
-    problems = []
-    for c in numeric:
-        bad = F.col(c).isNull() & (F.lit(True) if c == "day_of_week" else ~is_blank(f"raw_{c}"))
-        problems.append(F.when(bad, F.concat(F.lit(f"{c}='"), F.coalesce(F.col(f"raw_{c}"), F.lit("NULL")),
-                                             F.lit("'"))))
-    y, m, d = F.col("year"), F.col("month"), F.col("day")
-    problems.append(F.when(y.isNotNull() & m.isNotNull() & d.isNotNull() & date_from_parts(y, m, d).isNull(),
-                           F.concat(F.lit("impossible date "), F.concat_ws("-", y, m, d))))
+    values = F.transform(F.array(F.struct(*parsed, *raw_text)), lambda row: _checked(row, numeric))
+    return kept.select(F.inline(values)).select(*flags, date)
+
+
+def _checked(row: Column, numeric: list[str]) -> Column:
+    """``row`` itself, or an error that names the first value in it that could not be converted."""
+    problems = [F.when(malformed_value(row[c], row[f"raw_{c}"], c), F.concat(
+        F.lit(f"{c}='"), F.coalesce(row[f"raw_{c}"], F.lit("NULL")), F.lit("'"))) for c in numeric]
+    parts = [row[c] for c in ("year", "month", "day")]
+    problems.append(F.when(impossible_date(*parts), F.concat(F.lit("impossible date "), F.concat_ws("-", *parts))))
     problem = F.coalesce(*problems)
-    check = F.when(problem.isNotNull(), F.raise_error(F.concat(F.lit("malformed value in a kept flight row: "), problem)))
-    return rows.where(F.coalesce(check, F.lit(True))).select(*flags, date)
+    message = F.concat(F.lit("malformed value in a kept flight row: "), problem)
+    return F.when(problem.isNotNull(), F.raise_error(message)).otherwise(row)
+
+
+def malformed_value(value: Column, raw: Column, name: str) -> Column:
+    """Whether ``raw`` holds text that gave no ``value``; a weekday must not be blank either."""
+    return value.isNull() & (F.lit(True) if name == "day_of_week" else ~is_blank(raw))
+
+
+def impossible_date(year: Column, month: Column, day: Column) -> Column:
+    present = year.isNotNull() & month.isNotNull() & day.isNotNull()
+    return present & date_from_parts(year, month, day).isNull()
+
+
+def rejected_flights(raw: DataFrame) -> DataFrame:
+    """Raw flight rows that cleaning drops or would fail on, with a flag for each reason.
+
+    ``missing_field`` and ``bad_airport_code`` rows are dropped by cleaning;
+    ``malformed_value`` rows would fail it if they were kept.  The flags are judged
+    independently.  Strict cleaning never fails on the rows left over.
+    """
+    return _flagged(raw).where("missing_field OR bad_airport_code OR malformed_value")
+
+
+def accepted_flights(raw: DataFrame) -> DataFrame:
+    """The raw flight rows that :func:`rejected_flights` leaves over."""
+    accepted = _flagged(raw).where("NOT (missing_field OR bad_airport_code OR malformed_value)")
+    return accepted.select(*RAW_FLIGHT_COLUMNS)
+
+
+def _flagged(raw: DataFrame) -> DataFrame:
+    numeric = [c for c in RAW_FLIGHT_COLUMNS if c not in CLEAN_TEXT_COLUMNS]
+    malformed = impossible_date(*(parse_int(c) for c in ("year", "month", "day")))
+    for c in numeric:
+        malformed = malformed | malformed_value(parse_int(c), F.col(c), c)
+    return raw.select(*RAW_FLIGHT_COLUMNS, (~required_fields_present()).alias("missing_field"),
+                         (~airport_codes_valid()).alias("bad_airport_code"), malformed.alias("malformed_value"))
 
 
 def dedupe_rows(df: DataFrame) -> DataFrame:

@@ -8,11 +8,11 @@ unique codes; a duplicated code fails the build instead of fanning out.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarmac.functions.measures import cleaned_status, kpi_state, kpi_values, message_status
-from tarmac.functions.rounding import rounded_pct
+from tarmac.functions.rounding import rounded_pct, rounded_ratio
 from tarmac.operators import clean
 from tarmac.operators.lookups import DEFAULT_MAX_BROADCAST_ROWS, unique_lookup
 from tarmac.schemas import DAY_NAMES, DELAY_CAUSE_COLUMNS
@@ -134,8 +134,6 @@ def cancellation_reason_by_airline(flights: DataFrame) -> DataFrame:
     The carrier total comes from a window over the already aggregated pairs
     (a handful of rows per carrier), not over flights.
     """
-    from pyspark.sql import Window
-
     pairs = (flights.where(F.col("cancelled"))
              .groupBy(F.col("airline").alias("iata_code"), "cancellation_reason")
              .agg(F.count(F.lit(1)).alias("cancelled_flights")))
@@ -144,6 +142,31 @@ def cancellation_reason_by_airline(flights: DataFrame) -> DataFrame:
                         rounded_pct(F.col("cancelled_flights"), total).alias("share_pct"))
 
 
+def inbound_delay_effect(flights: DataFrame) -> DataFrame:
+    """Departure delays after late and after punctual inbound flights, per carrier.
+
+    A flight's inbound flight is the same aircraft's last one of the day that was
+    scheduled to leave before it; of several at that time, the one that arrived
+    latest.  Windows hold the departures of one aircraft on one day.
+    """
+    day = ["tail_number", "flight_date"]
+    operated = flights.where("NOT cancelled AND tail_number IS NOT NULL AND scheduled_departure IS NOT NULL").distinct()
+    times = operated.groupBy(*day, "scheduled_departure").agg(F.max("arrival_delay").alias("arrival_delay"))
+    before = F.lag(F.struct("arrival_delay")).over(Window.partitionBy(*day).orderBy("scheduled_departure"))
+    inbound = times.select(*day, "scheduled_departure", before.alias("inbound")).where("inbound IS NOT NULL")
+    linked = operated.join(inbound, [*day, "scheduled_departure"])
+    late = F.coalesce(F.col("inbound.arrival_delay") > 0, F.lit(False))
+
+    def mean_delay(condition: Column) -> Column:
+        delay = F.when(condition, F.col("departure_delay"))
+        return rounded_ratio(F.sum(delay), F.count(delay))
+
+    return linked.groupBy(F.col("airline").alias("iata_code")).agg(
+        F.count(F.lit(1)).alias("linked_flights"), F.count_if(late).alias("late_inbound_flights"),
+        mean_delay(late).alias("avg_departure_delay_after_late_min"),
+        mean_delay(~late).alias("avg_departure_delay_after_on_time_min"))
+
+
 def diversion_summary_by_airline(flights: DataFrame) -> DataFrame:
     """Per-carrier diversions among operated flights.
 

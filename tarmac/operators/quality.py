@@ -13,7 +13,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tarmac.functions.dates import date_from_parts
 from tarmac.functions.measures import cleaned_status, kpi_state
+from tarmac.functions.numbers import parse_int
 from tarmac.functions.rounding import rounded_pct
 from tarmac.functions.text import THREE_LETTER_CODE
 from tarmac.operators import clean, marts
@@ -243,6 +245,39 @@ def late_messages_by_partition(log: DataFrame, chunk_size: int = 1 << 20) -> Dat
     )
 
 
+def late_flight_rows(deliveries: DataFrame, chunk_size: int = 1 << 20) -> DataFrame:
+    """Rows dated earlier than some row loaded before them, with the latest such date.
+
+    Load numbers are cut into chunks, as in :func:`late_messages_by_partition`, so
+    no window holds the whole history.  Rows without a real date play no part.
+    """
+    parts = [parse_int(c) for c in ("year", "month", "day")]
+    rows = deliveries.select(
+        "load_no", "delivery_no", date_from_parts(*parts).alias("flight_date"),
+        F.floor(F.col("load_no") / F.lit(chunk_size)).alias("chunk")).where("flight_date IS NOT NULL")
+    latest = rows.groupBy("chunk").agg(F.max("flight_date").alias("latest"))
+    earlier = Window.orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
+    carry = latest.select("chunk", F.max("latest").over(earlier).alias("carry"))
+    within = Window.partitionBy("chunk").orderBy("load_no").rowsBetween(Window.unboundedPreceding, -1)
+    seen = rows.withColumn("before", F.max("flight_date").over(within)).join(carry, "chunk")
+    seen = seen.withColumn("latest_date_before", F.greatest("before", "carry")).where("latest_date_before > flight_date")
+    return seen.select("load_no", "delivery_no", "flight_date", "latest_date_before",
+                       F.datediff("latest_date_before", "flight_date").alias("days_late"))
+
+
+LATE_FLIGHT_ROWS_SQL = """
+WITH dated AS (
+  SELECT load_no, delivery_no,
+         TRY_CAST(lpad(CAST(TRY_CAST(trim(year, ' ') AS INTEGER) AS VARCHAR), 4, '0') || '-' || trim(month, ' ') || '-'
+                  || trim(day, ' ') AS DATE) AS flight_date
+  FROM flight_deliveries),
+seen AS (
+  SELECT *, max(flight_date) OVER (ORDER BY load_no ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS latest_date_before
+  FROM dated WHERE flight_date IS NOT NULL)
+SELECT *, date_diff('day', flight_date, latest_date_before) AS days_late FROM seen WHERE latest_date_before > flight_date
+"""
+
+
 # Declared gold layout: column types, key columns, and value rules.  Columns
 # ending in _pct or _min are declared NUMERIC(5,2): at most 999.99 in
 # magnitude with two decimals; rates lie in 0..100 and counts are >= 0.

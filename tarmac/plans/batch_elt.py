@@ -24,11 +24,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.functions.measures import cleaned_status, kpi_state
-from tarmac.operators import clean, marts
+from tarmac.operators import clean, marts, quality
 from tarmac.operators.lookups import unique_lookup
 
 RAW_TABLES = ("airlines", "airports", "flights")
 GOLD_TABLES = ("airline_performance", "airport_delay_summary", "delay_by_month_weekday")
+QUALITY_REPORT = "quality_report"
 DEFAULT_LAYERS = {"raw": "raw", "cleaned": "cleaned", "gold": "gold"}
 
 _GOLD_KEYS = {
@@ -90,7 +91,12 @@ def gold_tables(flights: DataFrame, airlines: DataFrame, airports: DataFrame) ->
 
 def run_batch_elt(spark: SparkSession, flights: DataFrame, airlines: DataFrame, airports: DataFrame,
                   warehouse: str, layers: dict[str, str] = DEFAULT_LAYERS) -> DataFrame:
-    """Run the batch ELT; returns (layer, table_name, row_count) for the nine tables."""
+    """Run the batch ELT; returns (layer, table_name, row_count) for the nine tables.
+
+    Each table lies at ``warehouse``/<layer>.db/<table>, and the quality report of
+    the run beside the layers at ``warehouse``/quality_report.  A failed metric
+    does not fail the run.
+    """
     for db in layers.values():
         ensure_layer(spark, db, warehouse)
     raw_db, clean_db, gold_db = layers["raw"], layers["cleaned"], layers["gold"]
@@ -108,6 +114,8 @@ def run_batch_elt(spark: SparkSession, flights: DataFrame, airlines: DataFrame,
             replace_table(df, gold_db, name, warehouse)
     finally:
         state.unpersist()
+    report = quality.quality_report(cleaned["flights"], spark.table(f"`{gold_db}`.`airline_performance`"), raw["flights"])
+    report.write.mode("overwrite").parquet(os.path.join(warehouse, QUALITY_REPORT))
     return layer_counts(spark, layers)
 
 

@@ -16,7 +16,7 @@ import os
 from functools import reduce
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.functions.measures import kpi_state, message_status
@@ -54,13 +54,26 @@ def topic_messages(flights: DataFrame, airlines: DataFrame, airports: DataFrame)
 def publish_topics(log, flights: DataFrame, airlines: DataFrame, airports: DataFrame) -> DataFrame:
     """Publish one message per row to topics flights, airlines and airports.
 
-    Returns (topic, messages).  A missing source table fails before anything
-    is sent.  The counts come from the sources' row counts, which Parquet
-    answers from file metadata.
+    Returns (topic, messages), counted as the messages are written.  A missing
+    source table fails before anything is sent.
     """
-    log.publish(topic_messages(flights, airlines, airports), {"flights": FLIGHT_PARTITIONS})
-    counts = row_counts({"flights": flights, "airlines": airlines, "airports": airports})
-    return counts.select(F.col("table_name").alias("topic"), F.col("row_count").alias("messages"))
+    sent = Observation()
+    counts = [F.count_if(F.col("topic") == F.lit(topic)).alias(topic) for topic in TOPICS]
+    log.publish(topic_messages(flights, airlines, airports).observe(sent, *counts), {"flights": FLIGHT_PARTITIONS})
+    rows = [(topic, sent.get[topic]) for topic in TOPICS]
+    return flights.sparkSession.createDataFrame(rows, "topic string, messages bigint")
+
+
+def publish_to_gold(spark: SparkSession, log, flights: DataFrame, airlines: DataFrame, airports: DataFrame,
+                    root: str) -> DataFrame:
+    """Publish the raw rows to ``log``, then run the message ELT over it; returns the carrier KPIs.
+
+    The three gold tables lie under ``root``/gold.  Publishing the same rows again
+    changes neither silver nor gold, which keep repeated rows once.
+    """
+    publish_topics(log, flights, airlines, airports)
+    streaming_elt(spark, log, root)
+    return spark.read.parquet(os.path.join(root, "gold", "airline_performance"))
 
 
 def bronze_targets(root: str) -> dict[str, BronzeTarget]:

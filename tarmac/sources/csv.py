@@ -26,6 +26,7 @@ CSV_READ_OPTIONS = {
     "mode": "FAILFAST",
     "encoding": "UTF-8",
     "enforceSchema": "true",
+    "columnPruning": "false",  # a line is checked as a whole even when few columns are read
 }
 
 # Writer settings producing files this loader reads back unchanged.

@@ -39,12 +39,16 @@ def message_text(value: Column) -> Column:
 
 
 def is_well_formed(value: Column) -> Column:
-    """True when the value is UTF-8 text holding one JSON object.
+    """True when the value is UTF-8 text holding exactly one JSON object.
 
-    ``json_object_keys`` is NULL for invalid JSON and for JSON that is not
-    an object (arrays, bare values, truncated text).
+    A JSON parser stops at the end of the first value and ignores what follows.
+    So the text must also stand as the only element of an array and as a field of
+    an object: text behind it breaks one of the two.
     """
-    return F.coalesce(F.json_object_keys(message_text(value)).isNotNull(), F.lit(False))
+    text, strict = message_text(value), {"allowSingleQuotes": "false"}
+    alone = F.size(F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<map<string,string>>", strict)) == 1
+    field = F.from_json(F.concat(F.lit('{"v":'), text, F.lit("}")), "v map<string,string>", strict)["v"].isNotNull()
+    return F.coalesce(F.json_object_keys(text).isNotNull() & alone & field, F.lit(False))
 
 
 def _typed(raw: Column, dtype: T.DataType) -> Column:

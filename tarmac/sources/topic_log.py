@@ -30,17 +30,16 @@ def _only_topic(df: DataFrame, topic: str | None) -> DataFrame:
 
 @dataclass(frozen=True)
 class FileTopicLog:
-    """Messages stored as Parquet files under ``path`` matching ``file_pattern``."""
+    """Messages stored as Parquet under ``path``, which may be a glob pattern.
+
+    A stream takes a folder or a pattern, so a log that may be a single file is
+    named by a pattern that matches it alone.
+    """
 
     path: str
-    file_pattern: str = "*.parquet"
 
     def read(self, spark: SparkSession, topic: str | None = None) -> DataFrame:
-        from tarmac.sources.tables import spread
-
-        df = (spark.read.schema(TOPIC_LOG_SCHEMA).option("pathGlobFilter", self.file_pattern)
-              .parquet(self.path))
-        return spread(_only_topic(df, topic))
+        return _only_topic(spark.read.schema(TOPIC_LOG_SCHEMA).parquet(self.path), topic)
 
     def stream(self, spark: SparkSession, topic: str | None = None,
                max_files_per_trigger: int | None = DEFAULT_FILES_PER_BATCH) -> DataFrame:
@@ -49,8 +48,7 @@ class FileTopicLog:
         Each micro-batch takes at most ``max_files_per_trigger`` files, so a
         large backlog is drained in bounded batches rather than one.
         """
-        r = (spark.readStream.schema(TOPIC_LOG_SCHEMA).option("pathGlobFilter", self.file_pattern)
-             .option("latestFirst", "false"))
+        r = spark.readStream.schema(TOPIC_LOG_SCHEMA).option("latestFirst", "false")
         if max_files_per_trigger:
             r = r.option("maxFilesPerTrigger", str(max_files_per_trigger))
         return _only_topic(r.parquet(self.path), topic)
@@ -106,9 +104,12 @@ class KafkaTopicLog:
 
     def stream(self, spark: SparkSession, topic: str | None = None,
                max_files_per_trigger: int | None = None, max_offsets_per_trigger: int | None = None) -> DataFrame:
-        """A streaming read from the earliest offset; ``max_offsets_per_trigger`` bounds each batch."""
+        """A streaming read from the earliest offset; ``max_offsets_per_trigger`` bounds each batch.
+
+        Offsets that the cluster no longer holds fail the stream, unless ``options`` sets failOnDataLoss.
+        """
         r = (spark.readStream.format("kafka").option("kafka.bootstrap.servers", self.bootstrap_servers)
-             .option("startingOffsets", "earliest").option("failOnDataLoss", "false"))
+             .option("startingOffsets", "earliest"))
         if max_offsets_per_trigger:
             r = r.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
         r = r.option("subscribe", topic) if topic else r.option("subscribePattern", ".*")

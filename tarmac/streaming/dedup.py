@@ -1,20 +1,17 @@
 """Dropping flight messages that a later producer run sent again.
 
 Two messages are copies when key and value are byte-equal.  The first copy
-is the one sent earliest (ties: lowest partition, then lowest offset).  A
-streaming aggregation keeps, per distinct (key, value), the earliest copy
-seen so far; in update mode a batch emits only the messages that are new or
-whose first copy moved earlier (a late-arriving earlier copy).  Each batch's
-changes are stored under its batch id, and :func:`read_first_copies`
-resolves the current first copy per message.  Copies may be any time apart,
-so the state is never expired by a watermark.
+is the one sent earliest (ties: lowest partition, then lowest offset).  Each
+micro-batch is reduced to its first copies, and only those that earlier
+batches have not stored are written, under the batch's id.  So a replay
+adds nothing, and copies may be any time apart without streaming state.
 """
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -40,16 +37,46 @@ def _flatten(df: DataFrame) -> DataFrame:
 
 def start_dedup_stream(spark: SparkSession, log, path: str, checkpoint: str, drain: bool = True) -> StreamingQuery:
     stream = log.stream(spark, "flights").select(*OUTPUT)
-    w = (first_copies(stream).writeStream.outputMode("update").foreachBatch(change_writer(path))
+    w = (stream.writeStream.foreachBatch(_new_copies_writer(path))
          .option("checkpointLocation", checkpoint).queryName(f"dedup_{uuid.uuid4().hex[:6]}"))
     w = w.trigger(availableNow=True) if drain else w.trigger(processingTime="30 seconds")
     return w.start()
 
 
+def _new_copies_writer(path: str):
+    """Writes those first copies of a batch that no earlier batch has stored, or only with a later copy.
+
+    Copies are compared by digest.  What earlier batches stored is the only state,
+    so a batch that is tried again writes the same rows.
+    """
+    write = change_writer(path)
+
+    def write_new(batch: DataFrame, batch_id: int) -> None:
+        found = first_copies(batch).withColumn("digest", _digest())
+        if batch_id > 0:
+            stored = _stored(batch.sparkSession, path).where(F.col("batch_id") < batch_id)
+            known = stored.groupBy("digest").agg(F.min("first").alias("known"))
+            found = found.join(known, "digest", "left").where("known IS NULL OR first < known").drop("known")
+        write(found, batch_id)
+
+    return write_new
+
+
+def _digest() -> Column:
+    """One digest of key and value; the key's length keeps the two apart."""
+    length = F.coalesce(F.octet_length("msg_key"), F.lit(-1)).cast("string").cast("binary")
+    key, value = (F.coalesce(F.col(c), F.lit("").cast("binary")) for c in ("msg_key", "msg_value"))
+    return F.sha2(F.concat(length, F.lit(":").cast("binary"), key, value), 256)
+
+
+def _stored(spark: SparkSession, path: str) -> DataFrame:
+    first = "first struct<sent_at timestamp, partition_no int, msg_offset bigint>"
+    return spark.read.schema(f"msg_key binary, msg_value binary, {first}, digest string, batch_id bigint").parquet(path)
+
+
 def read_first_copies(spark: SparkSession, path: str) -> DataFrame:
-    """The current first copy of every distinct message from the stored changes."""
-    changes = spark.read.parquet(path).drop("batch_id")
-    resolved = changes.groupBy("msg_key", "msg_value").agg(F.min("first").alias("first"))
+    """The first copy of every distinct message; an earlier copy that arrived late replaces a later one."""
+    resolved = _stored(spark, path).groupBy("msg_key", "msg_value").agg(F.min("first").alias("first"))
     return _flatten(resolved)
 
 

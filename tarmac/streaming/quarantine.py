@@ -41,7 +41,10 @@ def start_clean_bronze(spark: SparkSession, log, topic: str, target: BronzeTarge
 
 
 def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(*QUARANTINE_COLUMNS)
+    """The quarantined messages; none if the stream never had a batch to write."""
+    schema = "topic string, partition_no int, msg_offset bigint, msg_value binary"
+    spark.createDataFrame([], schema).write.mode("ignore").parquet(path)
+    return spark.read.schema(schema).parquet(path)
 
 
 # Equivalent SQL (DuckDB): messages that are not one JSON object.

@@ -16,7 +16,7 @@ from tarmac.llm.labelled import fold, labelled_sample
 from tarmac.llm.tables import Columns, map_rows, read
 
 #: Labelled documents of each class that the voters and the classifier are fitted on.
-SAMPLE_PER_CLASS = 2500
+SAMPLE_PER_CLASS = 1500
 #: Lengths of the word beginnings that pattern voters look for; whole words go to lexicon voters.
 BEGINNINGS = (4, 5, 6)
 #: Voters of each kind. Terms are dealt out to them, so no voter rests on one term alone.

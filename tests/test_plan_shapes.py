@@ -43,9 +43,12 @@ def test_topic_filter_reaches_the_scan(spark, sf0001):
     assert "PushedFilters: [IsNotNull(topic), EqualTo(topic,flights)]" in plan
 
 
-def test_messages_are_parsed_once(spark, sf0001):
-    assert _optimized(jobs.decode_flight_messages(spark, sf0001)).count("from_json") == 1
-    assert _optimized(jobs.drop_incomplete_rows(spark, sf0001)).count("from_json") == 3
+def test_message_fields_are_parsed_once(spark, sf0001):
+    """One parser for all fields of a topic; the checks that a message is one object parse no fields."""
+    flights, lookup = "from_json(StructField(YEAR", "from_json(StructField(IATA_CODE"
+    assert _optimized(jobs.decode_flight_messages(spark, sf0001)).count(flights) == 1
+    plan = _optimized(jobs.drop_incomplete_rows(spark, sf0001))
+    assert (plan.count(flights), plan.count(lookup)) == (1, 2)
 
 
 def test_gold_tables_share_one_aggregation(spark, sf0001):

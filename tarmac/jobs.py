@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac import workspace
-from tarmac.operators import clean, enrich, marts, quality, reports
+from tarmac.operators import clean, enrich, marts, quality, reports, risk
 from tarmac.plans import batch_elt as batch_plan
-from tarmac.plans import maintenance, message_flow
+from tarmac.plans import history, maintenance, message_flow
 from tarmac.schemas import BRONZE_FLIGHT_SCHEMA, BRONZE_SCHEMAS
 from tarmac.sources import csv, tables
 from tarmac.sources.messages import decode_messages, encode_messages
@@ -298,6 +298,15 @@ def inbound_delay_effect(spark: SparkSession, root: str) -> DataFrame:
     return marts.inbound_delay_effect(cleaned_flights(spark, root))
 
 
+def late_arrival_risk(spark: SparkSession, root: str) -> DataFrame:
+    """Predicted risk of a late arrival for every fifth day, learned from the other days' flights."""
+    flights = cleaned_flights(spark, root).where("NOT cancelled")
+    held_out = F.coalesce(F.col("day") % 5 == 0, F.lit(False))
+    path = f"{workspace.new_run_dir(spark, 'late_arrival_risk')}/rates"
+    risk.late_rates(flights.where(~held_out)).write.parquet(path)
+    return risk.late_risk(flights.where(held_out), spark.read.parquet(path))
+
+
 # --- message flow -----------------------------------------------------------------
 
 def given_log(root: str) -> FileTopicLog:
@@ -495,6 +504,13 @@ def incremental_gold_merge(spark: SparkSession, root: str) -> DataFrame:
     return maintenance.carrier_table(spark, store, version, cleaned_airlines(spark, root))
 
 
+def airline_performance_history(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Add the carrier KPI table of every delivery to the history under ``store``; returns the history."""
+    store = store or workspace.new_run_dir(spark, "airline_performance_history")
+    return history.add_deliveries(spark, store, tables.read_table(spark, root, "flight_deliveries"),
+                                  cleaned_airlines(spark, root))
+
+
 def flow_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     """Total flights per carrier under the batch rules and the message rules, side by side."""
     return maintenance.flow_reconciliation(tables.raw_flights(spark, root), tables.raw_airlines(spark, root),

@@ -12,6 +12,8 @@ the raw tables; the test suite compares the Spark operators with them.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -82,7 +84,7 @@ def clean_airports(raw: DataFrame) -> DataFrame:
     )
 
 
-def clean_flights(raw: DataFrame, strict: bool = True) -> DataFrame:
+def clean_flights(raw: DataFrame, strict: bool = True, carried: Sequence[str] = ()) -> DataFrame:
     """Typed flights: required fields present, valid airport codes, no dedup.
 
     Text columns are trimmed (airport codes also upper-cased, blanks to NULL
@@ -96,7 +98,8 @@ def clean_flights(raw: DataFrame, strict: bool = True) -> DataFrame:
     projection would be pruned with the unused columns).  The values are
     parsed once, inside a generator (``inline``) that checks each row before it
     emits it, so no filter of a consumer can come before the check.  Rows dropped
-    by the two filters are never validated.
+    by the two filters are never validated.  ``carried`` names further columns of
+    ``raw`` that pass through unchanged, after the others.
     """
     keep = required_fields_present() & airport_codes_valid()
     kept = raw.where(keep)
@@ -112,13 +115,14 @@ def clean_flights(raw: DataFrame, strict: bool = True) -> DataFrame:
         else:
             e = parse_int(c)
         parsed.append(e.alias(c))
+    parsed += [F.col(c) for c in carried]
     flags = [(F.col(c) == F.lit(1)).alias(c) if c in CLEAN_FLAG_COLUMNS else F.col(c) for c in RAW_FLIGHT_COLUMNS]
     date = date_from_parts(F.col("year"), F.col("month"), F.col("day")).alias("flight_date")
     if not strict:
-        return kept.select(*parsed).select(*flags, date)
+        return kept.select(*parsed).select(*flags, date, *carried)
     raw_text = [F.col(c).alias(f"raw_{c}") for c in numeric]
     values = F.transform(F.array(F.struct(*parsed, *raw_text)), lambda row: _checked(row, numeric))
-    return kept.select(F.inline(values)).select(*flags, date)
+    return kept.select(F.inline(values)).select(*flags, date, *carried)
 
 
 def _checked(row: Column, numeric: list[str]) -> Column:
@@ -215,7 +219,7 @@ WHERE NOT {_blank('iata_code')} AND NOT {_blank('latitude')} AND NOT {_blank('lo
 """
 
 
-def _clean_flights_sql(lenient: bool) -> str:
+def clean_flights_sql(lenient: bool, carried: Sequence[str] = ()) -> str:
     parts = []
     for c in RAW_FLIGHT_COLUMNS:
         if c == "airline":
@@ -230,6 +234,7 @@ def _clean_flights_sql(lenient: bool) -> str:
             if c in CLEAN_FLAG_COLUMNS:
                 e = f"({e}) = 1"
         parts.append(f"{e} AS {c}")
+    parts += carried
     date = ("CASE WHEN TRY_CAST(concat_ws('-', year, month, day) AS DATE) IS NOT NULL "
             "THEN make_date(year, month, day) END")
     keep = " AND ".join([f"NOT {_blank(c)}" for c in REQUIRED_FLIGHT_COLUMNS]
@@ -247,7 +252,7 @@ def _clean_flights_sql(lenient: bool) -> str:
     return f"SELECT *, {date} AS flight_date FROM (SELECT {', '.join(parts)} FROM flights WHERE {where}) AS typed"
 
 
-CLEAN_FLIGHTS_SQL = _clean_flights_sql(lenient=False)
-CLEAN_FLIGHTS_LENIENT_SQL = _clean_flights_sql(lenient=True)
+CLEAN_FLIGHTS_SQL = clean_flights_sql(lenient=False)
+CLEAN_FLIGHTS_LENIENT_SQL = clean_flights_sql(lenient=True)
 
 DEDUPE_FLIGHTS_SQL = "SELECT DISTINCT * FROM flights"

@@ -246,20 +246,20 @@ def _kpi_select_sql(source: str, keys: list[str], measures, cancelled: str, oper
     return f"SELECT {', '.join(keys)}, {', '.join(cols)} FROM ({source}) AS src GROUP BY {', '.join(keys)}"
 
 
-def _cleaned_kpi_sql(keys, measures, source=None) -> str:
+def cleaned_kpi_sql(keys, measures, source=None) -> str:
     return _kpi_select_sql(source or clean.CLEAN_FLIGHTS_SQL, keys, measures, "cancelled", "NOT cancelled",
                            "arrival_delay", "departure_delay", False)
 
 
 AIRLINE_PERFORMANCE_SQL = f"""
-WITH k AS ({_cleaned_kpi_sql(['airline'], AIRLINE_MEASURES)}),
+WITH k AS ({cleaned_kpi_sql(['airline'], AIRLINE_MEASURES)}),
      a AS ({clean.CLEAN_AIRLINES_SQL})
 SELECT k.airline AS iata_code, a.airline AS airline_name, {', '.join('k.' + m for m in AIRLINE_MEASURES)}
 FROM k LEFT JOIN a ON k.airline = a.iata_code
 """
 
 AIRPORT_DELAY_SUMMARY_SQL = f"""
-WITH k AS ({_cleaned_kpi_sql(['origin_airport'], AIRPORT_MEASURES)}),
+WITH k AS ({cleaned_kpi_sql(['origin_airport'], AIRPORT_MEASURES)}),
      p AS ({clean.CLEAN_AIRPORTS_SQL})
 SELECT k.origin_airport AS iata_code, p.airport AS airport_name, p.city, p.state,
        k.total_departures, k.avg_departure_delay_min, k.avg_arrival_delay_min, k.cancelled_flights,
@@ -272,14 +272,14 @@ _DAY_NAME_SQL = "CASE day_of_week " + " ".join(
 
 DELAY_BY_MONTH_WEEKDAY_SQL = f"""
 SELECT month, day_of_week, {_DAY_NAME_SQL} AS day_name, {', '.join(MONTH_WEEKDAY_MEASURES)}
-FROM ({_cleaned_kpi_sql(['month', 'day_of_week'], MONTH_WEEKDAY_MEASURES)}) AS k
+FROM ({cleaned_kpi_sql(['month', 'day_of_week'], MONTH_WEEKDAY_MEASURES)}) AS k
 """
 
-ROUTE_DELAY_SUMMARY_SQL = _cleaned_kpi_sql(["origin_airport", "destination_airport"], AIRLINE_MEASURES)
+ROUTE_DELAY_SUMMARY_SQL = cleaned_kpi_sql(["origin_airport", "destination_airport"], AIRLINE_MEASURES)
 
 MONTHLY_AIRLINE_TREND_SQL = (
     f"SELECT airline AS iata_code, month, {', '.join(MONTHLY_TREND_MEASURES)} "
-    f"FROM ({_cleaned_kpi_sql(['airline', 'month'], MONTHLY_TREND_MEASURES)}) AS k"
+    f"FROM ({cleaned_kpi_sql(['airline', 'month'], MONTHLY_TREND_MEASURES)}) AS k"
 )
 
 DELAY_CAUSE_BREAKDOWN_SQL = (

@@ -8,7 +8,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ["flights", "airlines", "airports", "topic_messages"]
+TABLES = ["flights", "airlines", "airports", "topic_messages", "flight_deliveries"]
 
 
 def duckdb_rows(root: str, sql: str) -> list[tuple]:

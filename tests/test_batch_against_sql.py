@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import duckdb
 import pytest
 
 from tarmac import jobs
@@ -87,7 +88,7 @@ def test_odd_tables(spark, odd, name, job, sql, ordered):
 def test_odd_tables_fail_strict_load(spark, odd, name, job, sql, ordered):
     """The odd flights hold a kept row with a blank weekday, and (for the carrier
     KPIs) a carrier code with two names: strict jobs must fail, never return rows."""
-    with pytest.raises(Exception):
+    with pytest.raises(Exception, match="malformed value in a kept flight row|distinct iata_code values"):
         job(spark, odd).collect()
-    with pytest.raises(Exception):
+    with pytest.raises(duckdb.Error, match="malformed value in a kept flight row"):
         duckdb_rows(odd, sql)

@@ -97,9 +97,9 @@ def test_weekday_outside_one_to_seven_has_no_name(spark):
                                       {"month": "2", "day": "30"}, {"day_of_week": " "}, {"taxi_in": "\t3"}])
 def test_strict_cleaning_fails_and_lenient_gives_null(spark, override):
     raw = _flights(spark, ROWS[:1], **override)
-    with pytest.raises(Exception):
+    with pytest.raises(Exception, match="malformed value in a kept flight row"):
         clean.clean_flights(raw).collect()
-    with pytest.raises(Exception):  # even when the bad column is not read downstream
+    with pytest.raises(Exception, match="malformed value in a kept flight row"):  # even when the bad column is not read downstream
         clean.clean_flights(raw).select("airline").collect()
     (row,) = clean.clean_flights(raw, strict=False).collect()
     col = {"month": "flight_date", "day_of_week": "day_of_week"}.get(next(iter(override)), next(iter(override)))
@@ -114,7 +114,7 @@ def test_bad_values_in_dropped_rows_never_fail(spark):
 def test_airport_coordinates_must_be_numbers(spark):
     bad = spark.createDataFrame([("ATL", "A", "B", "GA", "USA", "N/A", "1")],
                                 ", ".join(f"{c} string" for c in RAW_AIRPORT_COLUMNS))
-    with pytest.raises(Exception):
+    with pytest.raises(Exception, match="malformed number in latitude: 'N/A'"):
         clean.clean_airports(bad).collect()
 
 
@@ -125,3 +125,59 @@ def test_duplicate_carrier_code_fails_the_kpis(spark):
     with pytest.raises(KeyViolation):
         marts.airline_performance(clean.clean_flights(_flights(spark)), airlines)
     assert [tuple(r) for r in quality.key_violations(airlines).collect()] == [("AA", 2)]
+
+
+def test_routes_and_months(spark):
+    f = clean.clean_flights(_flights(spark))
+    routes = {(r.origin_airport, r.destination_airport): tuple(r)[2:] for r in marts.route_delay_summary(f).collect()}
+    assert routes == {("ATL", "JFK"): (6, 1, 16.67, 4, 13.33, 4.5, 50.0), ("JFK", "ATL"): (2, 1, 50.0, 1, 1.0, 1.0, 0.0)}
+    months = {(r.iata_code, r.month): tuple(r)[2:] for r in marts.monthly_airline_trend(f).collect()}
+    assert months == {("AA", 1): (6, 16.67, 13.33, 50.0), ("aa", 1): (1, 0.0, 1.0, 0.0), ("DL", 2): (1, 100.0, None, None)}
+
+
+def test_delay_causes(spark):
+    raw = _flights(spark, ROWS[:2], weather_delay="7", airline_delay="0").unionByName(_flights(spark, ROWS[7:8]))
+    got = {r.iata_code: r for r in marts.delay_cause_breakdown(clean.clean_flights(raw)).collect()}
+    assert (got["AA"].delayed_flights, got["AA"].weather_delay_min, got["AA"].airline_delay_min) == (2, 14, 0)
+    assert (got["DL"].delayed_flights, got["DL"].weather_delay_min) == (0, 0)
+
+
+def test_unmatched_codes(spark):
+    f, airports = clean.clean_flights(_flights(spark)), clean.clean_airports(_airports(spark))
+    got = quality.unmatched_dimension_codes(f, clean.clean_airlines(_airlines(spark)), airports)
+    # Kennedy has no latitude, so the cleaned lookup lacks it.
+    assert {tuple(r) for r in got.collect()} == {("airline", "aa", 1), ("origin_airport", "JFK", 2),
+                                                  ("destination_airport", "JFK", 6)}
+
+
+def test_silver_kpis(spark):
+    # Made-up silver flights: late by 2.5 minutes, no arrival delay, cancelled, and of unknown status.
+    rows = [("AA", "American", 2.5, 1.0, 0), ("AA", "American", None, 2.0, 0), ("AA", "American", 9.0, 9.0, 1),
+            ("AA", "American", 9.0, 9.0, None)]
+    silver = spark.createDataFrame(rows, "AIRLINE string, AIRLINE_NAME string, ARRIVAL_DELAY double, "
+                                         "DEPARTURE_DELAY double, CANCELLED int")
+    assert [tuple(r) for r in marts.silver_airline_performance(silver).collect()] == [
+        ("AA", "American", 4, 1, 25.0, 2, 2.5, 1.5, 50.0)]
+
+
+def test_late_messages(spark):
+    # Made-up send times, in seconds: the third and fourth message are older than the second.
+    sent = [(0, 10), (1, 50), (2, 20), (3, 45), (4, 50)]
+    log = spark.createDataFrame([("flights", 0, o, s) for o, s in sent],
+                                "topic string, partition_no int, msg_offset long, s long")
+    log = log.selectExpr("topic", "partition_no", "msg_offset", "timestamp_seconds(s) AS sent_at")
+    assert [tuple(r) for r in quality.late_messages_by_partition(log).collect()] == [("flights", 0, 5, 2, 30.0)]
+
+
+def test_gold_contract_names_each_violation(spark):
+    perf = marts.airline_performance(clean.clean_flights(_flights(spark)), clean.clean_airlines(_airlines(spark)))
+
+    def violated(**changes):
+        report = quality.contract_conformance({"airline_performance": perf.selectExpr(
+            *(f"{changes.get(c, c)} AS {c}" for c in perf.columns))}).collect()
+        return {r.check: r.violations for r in report if r.violations}
+
+    assert violated() == {}
+    assert violated(cancellation_rate_pct="cancellation_rate_pct + 0.001D") == {"precision": 3, "range": 1}
+    assert violated(on_time_rate_pct="-1.0D") == {"range": 3}
+    assert violated(iata_code="nullif(iata_code, 'DL')") == {"grain": 1}

@@ -21,10 +21,12 @@ SAMPLE_PER_CLASS = 1500
 BEGINNINGS = (4, 5, 6)
 #: Voters of each kind. Terms are dealt out to them, so no voter rests on one term alone.
 VOTERS_PER_KIND = 6
-#: Of the documents with a voter's term, this share is toxic at least.
-MIN_PRECISION = 0.9
-#: Terms that may pass by chance alone, over the whole vocabulary.
-CHANCE_TERMS = 0.001
+#: Precisions that voters are told apart by, so that weak terms do not blur strong ones.
+PRECISION_BANDS = 4
+#: Standard deviations by which a term is more frequent in toxic documents than chance explains.
+MIN_EXCESS = 4
+#: How often a given label is taken to be right.
+LABEL_ACCURACY = 0.99
 
 _WORD = re.compile(r"[^\W\d_]+")
 
@@ -35,8 +37,8 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, sample_per_class: int =
     """How likely each text is toxic, from 0 to 1: doc_id and score.
 
     ``labels`` holds doc_id and label (1 toxic, 0 not).  A labelled sample gives the terms that voters look for.  A generative model then estimates how far
-    to trust each voter, and which ones repeat each other, from their votes on the
-    whole sample.  Its posterior labels train the linear classifier that scores all
+    to trust each voter, and which ones repeat each other, from the given labels and
+    the votes on the whole sample.  Its posterior labels train the linear classifier that scores all
     texts.  Null and empty texts hold no term and get the lowest score.  Without
     labels of both classes no term is known and every score is the same.
     """
@@ -65,47 +67,53 @@ def terms(text: str) -> set[str]:
 def fit(sample: Iterable[tuple[int, int, list[str]]]) -> Weights:
     """Weights of the classifier's terms; the empty term holds the intercept."""
     rows = sorted((doc_id, label, frozenset(found)) for doc_id, label, found in sample)
-    lexicon = sorted(telling_terms(rows))
+    precision = dict(telling_terms(rows))
+    lexicon = sorted(precision)
     if not lexicon:
         return {"": -1.0}
     column = {term: i for i, term in enumerate(lexicon)}
     present = np.zeros((len(rows), len(lexicon)))
     for i, (_, _, found) in enumerate(rows):
         present[i, [column[term] for term in found if term in column]] = 1
-    voters = np.array([voter(term) for term in lexicon])
+    voters = np.array([voter(term, precision[term]) for term in lexicon])
     votes = np.stack([present[:, voters == v].max(axis=1) for v in np.unique(voters)], axis=1)
-    weights = linear_classifier(present, posterior(votes))
+    weights = linear_classifier(present, posterior(votes, np.array([label for _, label, _ in rows])))
     return dict(zip(["", *lexicon], weights.tolist(), strict=True))
 
 
-def telling_terms(rows: list[tuple[int, int, frozenset[str]]]) -> Iterator[str]:
-    """Terms that occur in toxic documents more often than chance explains, and seldom elsewhere."""
-    toxic, other = Counter(), Counter()
+def telling_terms(rows: list[tuple[int, int, frozenset[str]]]) -> Iterator[tuple[str, float]]:
+    """Terms that toxic documents hold more often than chance explains, with the share of toxic ones among their documents.
+
+    A term of a small language is rare, and its beginning may also occur in clean
+    text, so neither a high count nor a high precision is asked for by itself.
+    """
+    toxic, every = Counter(), Counter()
     for _, label, found in rows:
-        (toxic if label else other).update(found)
+        every.update(found)
+        if label:
+            toxic.update(found)
     share = sum(label for _, label, _ in rows) / max(len(rows), 1)
-    if not 0 < share < 1:
-        return
-    repeated = sum(count > 1 for count in toxic.values())
-    support = np.log(max(repeated, 1) / CHANCE_TERMS) / -np.log(share)
     for term, count in toxic.items():
-        if count >= support and count >= MIN_PRECISION * (count + other[term]):
-            yield term
+        chance = every[term] * share
+        if count > 1 and count - chance >= MIN_EXCESS * np.sqrt(chance * (1 - share)) and share < 1:
+            yield term, count / every[term]
 
 
-def voter(term: str) -> int:
+def voter(term: str, precision: float) -> int:
     kind = len(term) if term.endswith("*") else 0
-    return kind * VOTERS_PER_KIND + zlib.crc32(term.encode()) % VOTERS_PER_KIND
+    band = min(int(precision * PRECISION_BANDS), PRECISION_BANDS - 1)
+    return (kind * PRECISION_BANDS + band) * VOTERS_PER_KIND + zlib.crc32(term.encode()) % VOTERS_PER_KIND
 
 
-def posterior(votes: np.ndarray, rounds: int = 50) -> np.ndarray:
-    """The probability that each row is positive, from voters of unknown accuracy.
+def posterior(votes: np.ndarray, labels: np.ndarray, rounds: int = 50) -> np.ndarray:
+    """The probability that each row is positive, from voters of unknown accuracy and labels that are nearly always right.
 
     Expectation-maximisation over a hidden label and each voter's rate of votes
     under either label.  Voters that still agree once the label is known repeat each
     other; each one's evidence is divided by how many voters it stands for.
     """
-    p = np.clip((votes.sum(axis=1) > 0).astype(float), 0.05, 0.95)
+    p = np.where(labels == 1, LABEL_ACCURACY, 1 - LABEL_ACCURACY)
+    given = np.log(p / (1 - p))
     share = np.ones(votes.shape[1])
     for _ in range(rounds):
         prior = np.clip(p.mean(), 0.01, 0.99)
@@ -116,7 +124,7 @@ def posterior(votes: np.ndarray, rounds: int = 50) -> np.ndarray:
         agreement = np.clip((left / scale).T @ (left / scale) / len(votes), 0, 1)
         share = 1 / np.where(agreement > 0.2, agreement, 0).sum(axis=1).clip(1)
         evidence = votes * np.log(hit / false) + (1 - votes) * np.log((1 - hit) / (1 - false))
-        p = 1 / (1 + np.exp(-np.clip(np.log(prior / (1 - prior)) + evidence @ share, -30, 30)))
+        p = 1 / (1 + np.exp(-np.clip(np.log(prior / (1 - prior)) + given + evidence @ share, -30, 30)))
     return p
 
 

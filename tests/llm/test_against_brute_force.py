@@ -16,6 +16,7 @@ from tokenizers import Tokenizer
 from tarmac.llm import credentials, language, nearest, packing, personal, quality, repeats, simhash, tokens, toxicity
 from tarmac.llm.components import connected_components
 from tarmac.llm.suffixes import sorted_suffixes
+from tests.conftest import table_set
 
 
 def _words(rng, count, vocabulary=400):
@@ -154,6 +155,15 @@ def test_held_out_accuracy(spark, sf001, scores, truth, least):
     assert held.select(F.avg((F.col("predicted") == F.col(truth)).cast("int"))).first()[0] >= least
 
 
+def test_toxic_documents_are_found_in_every_language(spark):
+    root = table_set("sf0.1")
+    toxic = spark.read.parquet(f"{root}/labels.parquet").where("toxic = 1").select("doc_id")
+    docs = spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "lang").join(toxic, "doc_id")
+    held = toxicity.document_toxicity(spark, root).where("held_out").join(docs, "doc_id")
+    recall = {row.lang: row.recall for row in held.groupBy("lang").agg(F.avg("predicted").alias("recall")).collect()}
+    assert len(recall) == 4 and min(recall.values()) >= 0.75, recall
+
+
 def test_held_out_languages(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet")
     held = language.document_languages(spark, sf001).where("held_out").join(docs, "doc_id")

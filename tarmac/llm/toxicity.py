@@ -4,8 +4,7 @@ from __future__ import annotations
 
 import re
 import zlib
-from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Container, Iterable
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +15,7 @@ from tarmac.llm.labelled import fold, labelled_sample
 from tarmac.llm.tables import Columns, map_rows, read
 
 #: Labelled documents of each class that the voters and the classifier are fitted on.
-SAMPLE_PER_CLASS = 1500
+SAMPLE_PER_CLASS = 2500
 #: Lengths of the word beginnings that pattern voters look for; whole words go to lexicon voters.
 BEGINNINGS = (4, 5, 6)
 #: Voters of each kind. Terms are dealt out to them, so no voter rests on one term alone.
@@ -36,13 +35,21 @@ Weights = dict[str, float]
 def toxicity_scores(docs: DataFrame, labels: DataFrame, sample_per_class: int = SAMPLE_PER_CLASS) -> DataFrame:
     """How likely each text is toxic, from 0 to 1: doc_id and score.
 
-    ``labels`` holds doc_id and label (1 toxic, 0 not).  A labelled sample gives the terms that voters look for.  A generative model then estimates how far
-    to trust each voter, and which ones repeat each other, from the given labels and
-    the votes on the whole sample.  Its posterior labels train the linear classifier that scores all
-    texts.  Null and empty texts hold no term and get the lowest score.  Without
+    ``labels`` holds doc_id and label (1 toxic, 0 not).  A labelled sample gives the
+    terms that voters look for.  A generative model then estimates how far to trust
+    each voter, and which ones repeat each other, from the given labels and the votes
+    on the whole sample.  Its posterior labels train the linear classifier that scores
+    all texts.  Null and empty texts hold no term and get the lowest score.  Without
     labels of both classes no term is known and every score is the same.
     """
     sample = labelled_sample(docs, labels.where("label IN (0, 1)"), sample_per_class)
+    precision = telling_terms(sample)
+    held = _with_terms(sample, precision).collect()
+    return scored(docs, fit(((row.doc_id, row.label, row.terms) for row in held), precision))
+
+
+def _with_terms(sample: DataFrame, known: Container[str] | None = None) -> DataFrame:
+    """doc_id, label and the distinct terms of each text; only the ``known`` ones, if given."""
     schema = StructType(
         [
             StructField("doc_id", LongType()),
@@ -52,10 +59,12 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, sample_per_class: int =
     )
 
     def build():
-        return lambda rows: rows | {"terms": [sorted(terms(text)) for text in rows["text"]]}
+        def found(text: str) -> list[str]:
+            return [term for term in terms(text) if known is None or term in known]
+
+        return lambda rows: rows | {"terms": [found(text) for text in rows["text"]]}
 
-    held = map_rows(sample.select(F.col("doc_id").cast("long"), F.col("label").cast("int"), "text"), build, schema)
-    return scored(docs, fit((row.doc_id, row.label, row.terms) for row in held.toLocalIterator()))
+    return map_rows(sample.select(F.col("doc_id").cast("long"), F.col("label").cast("int"), "text"), build, schema)
 
 
 def terms(text: str) -> set[str]:
@@ -64,39 +73,37 @@ def terms(text: str) -> set[str]:
     return words.union(word[:size] + "*" for size in BEGINNINGS for word in words if len(word) > size)
 
 
-def fit(sample: Iterable[tuple[int, int, list[str]]]) -> Weights:
-    """Weights of the classifier's terms; the empty term holds the intercept."""
-    rows = sorted((doc_id, label, frozenset(found)) for doc_id, label, found in sample)
-    precision = dict(telling_terms(rows))
+def fit(sample: Iterable[tuple[int, int, list[str]]], precision: dict[str, float]) -> Weights:
+    """Weights of the terms in ``precision``; the empty term holds the intercept."""
+    rows = sorted((doc_id, label, sorted(found)) for doc_id, label, found in sample)
     lexicon = sorted(precision)
     if not lexicon:
         return {"": -1.0}
     column = {term: i for i, term in enumerate(lexicon)}
     present = np.zeros((len(rows), len(lexicon)))
     for i, (_, _, found) in enumerate(rows):
-        present[i, [column[term] for term in found if term in column]] = 1
+        present[i, [column[term] for term in found]] = 1
     voters = np.array([voter(term, precision[term]) for term in lexicon])
     votes = np.stack([present[:, voters == v].max(axis=1) for v in np.unique(voters)], axis=1)
     weights = linear_classifier(present, posterior(votes, np.array([label for _, label, _ in rows])))
     return dict(zip(["", *lexicon], weights.tolist(), strict=True))
 
 
-def telling_terms(rows: list[tuple[int, int, frozenset[str]]]) -> Iterator[tuple[str, float]]:
+def telling_terms(sample: DataFrame) -> dict[str, float]:
     """Terms that toxic documents hold more often than chance explains, with the share of toxic ones among their documents.
 
     A term of a small language is rare, and its beginning may also occur in clean
     text, so neither a high count nor a high precision is asked for by itself.
+    Terms are counted on the executors; most occur once and never reach the driver.
     """
-    toxic, every = Counter(), Counter()
-    for _, label, found in rows:
-        every.update(found)
-        if label:
-            toxic.update(found)
-    share = sum(label for _, label, _ in rows) / max(len(rows), 1)
-    for term, count in toxic.items():
-        chance = every[term] * share
-        if count > 1 and count - chance >= MIN_EXCESS * np.sqrt(chance * (1 - share)) and share < 1:
-            yield term, count / every[term]
+    share = sample.select(F.avg("label")).first()[0]
+    if share is None or not 0 < share < 1:
+        return {}
+    counts = _with_terms(sample).select("label", F.explode("terms").alias("term")).groupBy("term")
+    counts = counts.agg(F.sum("label").alias("toxic"), F.count(F.lit(1)).alias("every"))
+    excess = F.col("toxic") - F.col("every") * share
+    telling = counts.where((F.col("toxic") > 1) & (excess >= MIN_EXCESS * F.sqrt(F.col("every") * share * (1 - share))))
+    return {row.term: row.toxic / row.every for row in telling.collect()}
 
 
 def voter(term: str, precision: float) -> int:

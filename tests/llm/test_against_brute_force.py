@@ -164,6 +164,15 @@ def test_toxic_documents_are_found_in_every_language(spark):
     assert len(recall) == 4 and min(recall.values()) >= 0.75, recall
 
 
+def test_a_rare_toxic_word_is_learned(spark):
+    common = ["amber", "birch", "cedar", "dahlia", "elder", "fennel", "ginger"]  # stand-ins for toxic words, made up for the test
+    words = ["seldom" if i % 125 == 0 else common[i % 7] for i in range(2500)] + ["plain"] * 2500
+    docs = spark.createDataFrame(list(enumerate(words)), "doc_id long, text string")
+    scores = toxicity.toxicity_scores(docs, docs.select("doc_id", (F.col("doc_id") < 2500).cast("int").alias("label")))
+    found = {row.doc_id: row.score for row in scores.where("doc_id IN (0, 2500)").collect()}
+    assert found[0] > 0.5 > found[2500]
+
+
 def test_held_out_languages(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet")
     held = language.document_languages(spark, sf001).where("held_out").join(docs, "doc_id")

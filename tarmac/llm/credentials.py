@@ -29,6 +29,9 @@ _URL_RUN = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
 _UNICODE_RUN = re.compile(r"(?:\\u[0-9A-Fa-f]{4})+")
 _BASE64 = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}={0,2}")
 
+#: ASCII text in two-byte characters, as it looks when each byte is read as one character.
+_WIDE_RUN = re.compile(r"(?:[^\x00]\x00){4,}")
+
 #: What one compressed layer may unfold to. A larger one is a decompression bomb and stays closed.
 MAX_INFLATED = 64 << 20
 
@@ -104,7 +107,7 @@ def _unescaped(
     for match in runs.finditer(text):
         start, end = match.span()
         data = decode(match[0])
-        inner = readable(data) or data.decode("utf-8", "replace")
+        inner = readable(data) or data.decode("latin-1")
         out += [text[at:start], inner]
         source += places[at:start]
         if len(inner) * width == end - start:
@@ -127,21 +130,26 @@ def _base64_text(blob: str) -> str | None:
 
 
 def readable(data: bytes) -> str | None:
-    """The text that ``data`` holds, after any compression; None if it holds none."""
+    """``data`` as text, after any compression; None if it is empty or unfolds to too much.
+
+    Bytes in any encoding and binary files count as text too: secrets are ASCII, and
+    their patterns tell them from the rest.
+    """
     seen = set()
     while (inflate := _inflater(data)) and data not in seen:
         seen.add(data)
         try:
-            data = inflate.decompress(data, MAX_INFLATED + 1)
+            inner = inflate.decompress(data, MAX_INFLATED + 1)
         except (OSError, EOFError, ValueError, zlib.error, lzma.LZMAError):
+            break
+        if len(inner) > MAX_INFLATED:
             return None
-        if len(data) > MAX_INFLATED:
-            return None
+        data = inner
     try:
         text = data.decode()
     except UnicodeDecodeError:
-        return None
-    return text if text and "".join(text.split()).isprintable() else None
+        text = data.decode("latin-1")
+    return _WIDE_RUN.sub(lambda run: run[0].replace("\x00", ""), text) or None
 
 
 def _inflater(data: bytes):

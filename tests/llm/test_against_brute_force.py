@@ -98,6 +98,16 @@ def test_wrapped_secrets_are_found_in_place():
     assert credentials.secret_spans("token=secret:abcdefghijkl") == []
 
 
+@pytest.mark.parametrize("data", [
+    b"\xef\xbb\xbf%s", b"\x1b[32m%s\x1b[0m", b"name\x00\x00\x00%s\x00\x00", b"caf\xe9 %s", b"x^2 %s", "utf-16", "utf-16-be",
+], ids=["byte_order_mark", "colours", "archive", "latin_1", "like_compressed", "utf_16", "utf_16_be"])
+def test_secrets_in_encoded_files_of_any_kind(data):
+    secret = 'token = "Zq0123456789xyzw"'  # made up for the test
+    file = secret.encode(data) if isinstance(data, str) else data % secret.encode()
+    spans = credentials.secret_spans(f"see {base64.b64encode(file).decode()} there")
+    assert any(s["kind"] == "assign" and not s["by_pattern"] for s in spans)
+
+
 def test_token_ids_equal_the_tokenizers():
     file = tokens.default_tokenizer()
     tokenizer, words = Tokenizer.from_file(file), tokens.WordTokenizer(file)

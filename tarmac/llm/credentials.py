@@ -29,6 +29,12 @@ _URL_RUN = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
 _UNICODE_RUN = re.compile(r"(?:\\u[0-9A-Fa-f]{4})+")
 _BASE64 = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}={0,2}")
 
+#: Lines that may be one base64 text. A line that goes on with other words is not part of it.
+_BASE64_LINES = re.compile(
+    r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}+(?:\r?\n[ \t]*+[A-Za-z0-9+/_-]++(?![ \t]+\w))+={0,2}"
+)
+_BASE64_LINE = re.compile(r"[A-Za-z0-9+/_=-]+")
+
 #: ASCII text in two-byte characters, as it looks when each byte is read as one character.
 _WIDE_RUN = re.compile(r"(?:[^\x00]\x00){4,}")
 
@@ -91,9 +97,8 @@ def _unwrapped(text: str, origin: list[tuple[int, int]] | None) -> Iterator[Laye
         yield _unescaped(text, origin, _URL_RUN, 3, lambda run: bytes.fromhex(run.replace("%", "")))
     if "\\u" in text and _UNICODE_RUN.search(text):
         yield _unescaped(text, origin, _UNICODE_RUN, 6, _utf16)
-    for match in _BASE64.finditer(text):
-        if inner := _base64_text(match[0]):
-            start, end = match.span()
+    for start, end in dict.fromkeys(_base64_places(text)):
+        if inner := _base64_text(text[start:end]):
             place = (start, end) if origin is None else (origin[start][0], origin[end - 1][1])
             yield inner, [place] * len(inner)
 
@@ -122,10 +127,31 @@ def _utf16(run: str) -> bytes:
     return bytes.fromhex(run.replace("\\u", "")).decode("utf-16-be", "replace").encode()
 
 
+def _base64_places(text: str) -> Iterator[tuple[int, int]]:
+    """Where base64 may stand: each piece without a break, then pieces that go on over several lines.
+
+    Encoders break lines at one width, and only the last line is shorter.  So lines of
+    one width are also joined without the lines around them, such as a header, which
+    would shift what they decode to.
+    """
+    for match in _BASE64.finditer(text):
+        yield match.span()
+    for run in _BASE64_LINES.finditer(text):
+        yield run.span()
+        lines = [line.span() for line in _BASE64_LINE.finditer(text, *run.span())]
+        widths = [end - start for start, end in lines] + [0]
+        first = 0
+        for i, width in enumerate(widths):
+            if width != widths[first]:
+                if widths[first] >= 16:
+                    yield lines[first][0], lines[i if 0 < width < widths[first] else i - 1][1]
+                first = i
+
+
 def _base64_text(blob: str) -> str | None:
-    body = blob.rstrip("=").replace("-", "+").replace("_", "/")
-    if len(body) % 4 == 1:
-        return None
+    body = "".join(blob.split()).rstrip("=").replace("-", "+").replace("_", "/")
+    if len(body) % 4 == 1:  # a character left over holds no whole byte
+        body = body[:-1]
     return readable(base64.b64decode(body + "=" * (-len(body) % 4)))
 
 
@@ -136,13 +162,9 @@ def readable(data: bytes) -> str | None:
     their patterns tell them from the rest.
     """
     seen = set()
-    while (inflate := _inflater(data)) and data not in seen:
+    while _inflater(data) and data not in seen:
         seen.add(data)
-        try:
-            inner = inflate.decompress(data, MAX_INFLATED + 1)
-        except (OSError, EOFError, ValueError, zlib.error, lzma.LZMAError):
-            break
-        if len(inner) > MAX_INFLATED:
+        if (inner := _inflated(data)) is None:
             return None
         data = inner
     try:
@@ -152,6 +174,20 @@ def readable(data: bytes) -> str | None:
     return _WIDE_RUN.sub(lambda run: run[0].replace("\x00", ""), text) or None
 
 
+def _inflated(data: bytes) -> bytes | None:
+    """All compressed members at the start of ``data``, unfolded, and what follows them; None if that is too much."""
+    out = bytearray()
+    while inflate := _inflater(data):
+        try:
+            out += inflate.decompress(data, MAX_INFLATED + 1 - len(out))
+        except (OSError, EOFError, ValueError, zlib.error, lzma.LZMAError):
+            break
+        if len(out) > MAX_INFLATED:
+            return None
+        data = inflate.unused_data
+    return bytes(out) + data
+
+
 def _inflater(data: bytes):
     if data[:2] == b"\x1f\x8b" or data[:1] == b"\x78" and int.from_bytes(data[:2]) % 31 == 0:
         return zlib.decompressobj(wbits=47)

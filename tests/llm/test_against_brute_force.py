@@ -108,6 +108,18 @@ def test_secrets_in_encoded_files_of_any_kind(data):
     assert any(s["kind"] == "assign" and not s["by_pattern"] for s in spans)
 
 
+@pytest.mark.parametrize("before", ["", "-----BEGIN MESSAGE-FILE-----\n", "file: "], ids=["alone", "header", "named"])
+@pytest.mark.parametrize("packed", [True, False], ids=["compressed", "plain"])
+def test_secrets_in_base64_of_several_lines(before, packed):
+    rng = random.Random(7)
+    secret = b'token = "Zq0123456789xyzwZq0123456789xyzwZq0123456789xyzw"'  # made up for the test
+    noise = _words(rng, 100, 10**6).encode()
+    file = gzip.compress(noise) + gzip.compress(noise + b" " + secret) if packed else b"a" * 40 + b" " + secret
+    text = f"{before}{base64.encodebytes(file).decode()}The end of it"
+    spans = [s for s in credentials.secret_spans(text) if s["kind"] == "assign"]
+    assert any(text[s["start"] : s["end"]] == base64.encodebytes(file).decode().strip() for s in spans)
+
+
 def test_token_ids_equal_the_tokenizers():
     file = tokens.default_tokenizer()
     tokenizer, words = Tokenizer.from_file(file), tokens.WordTokenizer(file)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -27,14 +29,17 @@ def contained_items(
     each partition has its own sketch length: so many of an item's smallest shingle
     hashes that a document holding enough of the item must hold one of them.  Documents
     that meet a sketch are candidates, and the shingles themselves decide.  Words are
-    runs of letters and digits in lower case.  A text of fewer words is one shingle,
-    and a text without words, null or empty, matches nothing.
+    runs of letters and digits in lower case.  An item of fewer words is one shingle,
+    which documents are searched for at its own length.  A text without words, null or
+    empty, matches nothing.
 
     Returns doc_id, item_id, shared and total (shingles) and containment, once for each
     pair.  Rows without an id are left out.
     """
     texts = docs.where("doc_id IS NOT NULL").select("doc_id", _words("text").alias("words"))
     wanted = items.where("item_id IS NOT NULL").select("item_id", _words("text").alias("words")).where("size(words) > 0")
+    short = wanted.where(F.size("words") < shingle_words).select(F.size("words").alias("size")).distinct().collect()
+    lengths = [shingle_words, *sorted(row.size for row in short)]
     shingles = wanted.select("item_id", F.explode(_shingles(shingle_words)).alias("shingle")).distinct()
     shingles = stored(shingles.withColumn("hash", F.xxhash64("shingle")), "item-shingles")
 
@@ -46,12 +51,12 @@ def contained_items(
     small = shingles.count() <= max_broadcast_rows
     hint = F.broadcast if small else (lambda df: df)
 
-    hashes = texts.where("size(words) > 0").select("doc_id", F.explode(_hashes(shingle_words)).alias("hash"))
+    hashes = texts.where("size(words) > 0").select("doc_id", F.explode(_of_lengths(_hashes, lengths)).alias("hash"))
     candidates = hashes.join(hint(sketches.select("hash", "item_id")), "hash").select("doc_id", "item_id").distinct()
     candidates = stored(candidates, "candidates")
 
     suspects = texts.join(candidates.select("doc_id").distinct(), "doc_id", "left_semi")
-    found = suspects.select("doc_id", F.explode(_shingles(shingle_words)).alias("shingle"))
+    found = suspects.select("doc_id", F.explode(_of_lengths(_shingles, lengths)).alias("shingle"))
     shared = found.join(hint(shingles.select("shingle", "item_id")), "shingle").distinct()
     totals = shingles.groupBy("item_id").agg(F.count("*").alias("total"))
     counted = shared.groupBy("doc_id", "item_id").agg(F.count("*").alias("shared")).join(hint(totals), "item_id")
@@ -90,6 +95,10 @@ def _hashes(size: int) -> Column:
     return F.transform(_starts(size), lambda at: F.xxhash64(F.array_join(F.slice("words", at, size), " ")))
 
 
+def _of_lengths(pieces: Callable[[int], Column], lengths: list[int]) -> Column:
+    return pieces(lengths[0]) if len(lengths) == 1 else F.concat(*map(pieces, lengths))
+
+
 def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
     """Benchmark items that the documents table holds, by document."""
     return contained_items(read(spark, root, "documents"), read(spark, root, "benchmark"))

@@ -55,6 +55,13 @@ def test_contained_items(docs, spark):
     assert {(row.doc_id, row.item_id) for row in found} == want and len(found) == len(want)
 
 
+def test_items_shorter_than_a_shingle_are_found_inside_documents(spark):
+    docs = spark.createDataFrame([(1, PROSE), (2, "brown fox"), (3, "fox and brown dog")], "doc_id long, text string")
+    items = spark.createDataFrame([(1, "Brown fox"), (2, "jumps over the lazy"), (3, "lazy fox"), (4, PROSE)], "item_id long, text string")
+    found = contamination.contained_items(docs, items).collect()
+    assert sorted((row.doc_id, row.item_id) for row in found) == [(1, 1), (1, 2), (1, 4), (2, 1)]
+
+
 def test_packing_keeps_every_piece(docs):
     pieces = tokens.token_pieces(docs, tokens.default_tokenizer(), 4096, 1)
     rows = packing.packed(pieces.withColumn("rank", F.lit("x")).drop("rank")).collect()

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tarmac import workspace
 from tarmac.operators import clean, enrich, marts, quality, reports, risk
 from tarmac.plans import batch_elt as batch_plan
-from tarmac.plans import history, maintenance, message_flow
+from tarmac.plans import deliveries, history, maintenance, message_flow
 from tarmac.schemas import BRONZE_FLIGHT_SCHEMA, BRONZE_SCHEMAS
 from tarmac.sources import csv, tables
 from tarmac.sources.messages import decode_messages, encode_messages
@@ -511,6 +511,13 @@ def airline_performance_history(spark: SparkSession, root: str, store: str | Non
                                   cleaned_airlines(spark, root))
 
 
+def deliveries_to_gold(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Take in the monthly deliveries of flights one by one, publishing gold tables under ``store`` after each."""
+    store = store or workspace.new_run_dir(spark, "deliveries_to_gold")
+    return deliveries.take_in_all(spark, store, tables.read_table(spark, root, "flight_deliveries"),
+                                  cleaned_airlines(spark, root), cleaned_airports(spark, root))
+
+
 def flow_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     """Total flights per carrier under the batch rules and the message rules, side by side."""
     return maintenance.flow_reconciliation(tables.raw_flights(spark, root), tables.raw_airlines(spark, root),

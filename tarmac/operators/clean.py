@@ -219,6 +219,23 @@ WHERE NOT {_blank('iata_code')} AND NOT {_blank('latitude')} AND NOT {_blank('lo
 """
 
 
+def _malformed_flight_sql() -> str:
+    bad = []
+    for c in RAW_FLIGHT_COLUMNS:
+        if c in CLEAN_TEXT_COLUMNS:
+            continue
+        ok = f"coalesce(TRY_CAST(CASE WHEN regexp_full_match(trim({c}, ' '), '[+-]?[0-9]+') THEN trim({c}, ' ') END AS INTEGER) IS NOT NULL, false)"
+        bad.append(f"NOT {ok}" if c == "day_of_week" else f"(NOT {_blank(c)} AND NOT {ok})")
+    bad.append("TRY_CAST(concat_ws('-', trim(year, ' '), trim(month, ' '), trim(day, ' ')) AS DATE) IS NULL")
+    return " OR ".join(bad)
+
+
+KEPT_FLIGHT_SQL = " AND ".join([f"NOT {_blank(c)}" for c in REQUIRED_FLIGHT_COLUMNS]
+                               + [_code_ok(c) for c in AIRPORT_CODE_COLUMNS])
+_MALFORMED_FLIGHT_SQL = _malformed_flight_sql()
+ACCEPTED_FLIGHT_SQL = f"({KEPT_FLIGHT_SQL}) AND NOT ({_MALFORMED_FLIGHT_SQL})"
+
+
 def clean_flights_sql(lenient: bool, carried: Sequence[str] = ()) -> str:
     parts = []
     for c in RAW_FLIGHT_COLUMNS:
@@ -237,18 +254,10 @@ def clean_flights_sql(lenient: bool, carried: Sequence[str] = ()) -> str:
     parts += carried
     date = ("CASE WHEN TRY_CAST(concat_ws('-', year, month, day) AS DATE) IS NOT NULL "
             "THEN make_date(year, month, day) END")
-    keep = " AND ".join([f"NOT {_blank(c)}" for c in REQUIRED_FLIGHT_COLUMNS]
-                        + [_code_ok(c) for c in AIRPORT_CODE_COLUMNS])
-    where = keep
+    where = KEPT_FLIGHT_SQL
     if not lenient:
-        bad = []
-        for c in RAW_FLIGHT_COLUMNS:
-            if c in CLEAN_TEXT_COLUMNS:
-                continue
-            ok = f"coalesce(TRY_CAST(CASE WHEN regexp_full_match(trim({c}, ' '), '[+-]?[0-9]+') THEN trim({c}, ' ') END AS INTEGER) IS NOT NULL, false)"
-            bad.append(f"NOT {ok}" if c == "day_of_week" else f"(NOT {_blank(c)} AND NOT {ok})")
-        bad.append("TRY_CAST(concat_ws('-', trim(year, ' '), trim(month, ' '), trim(day, ' ')) AS DATE) IS NULL")
-        where = f"CASE WHEN ({keep}) AND ({' OR '.join(bad)}) THEN error('malformed value in a kept flight row') ELSE ({keep}) END"
+        where = (f"CASE WHEN ({KEPT_FLIGHT_SQL}) AND ({_MALFORMED_FLIGHT_SQL}) "
+                 f"THEN error('malformed value in a kept flight row') ELSE ({KEPT_FLIGHT_SQL}) END")
     return f"SELECT *, {date} AS flight_date FROM (SELECT {', '.join(parts)} FROM flights WHERE {where}) AS typed"
 
 

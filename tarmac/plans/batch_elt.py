@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from tarmac.functions.measures import cleaned_status, kpi_state
 from tarmac.operators import clean, marts, quality
 from tarmac.operators.lookups import unique_lookup
+from tarmac.plans import snapshots
 
 RAW_TABLES = ("airlines", "airports", "flights")
 GOLD_TABLES = ("airline_performance", "airport_delay_summary", "delay_by_month_weekday")
@@ -37,6 +38,7 @@ _GOLD_KEYS = {
     "airport_delay_summary": ["origin_airport"],
     "delay_by_month_weekday": ["month", "day_of_week"],
 }
+STATE_KEYS = ["airline", "origin_airport", "month", "day_of_week"]
 
 
 def ensure_layer(spark: SparkSession, database: str, warehouse: str) -> None:
@@ -56,37 +58,59 @@ def replace_table(df: DataFrame, database: str, name: str, warehouse: str) -> No
     df.write.mode("overwrite").format("parquet").option("path", path).saveAsTable(f"`{database}`.`{name}`")
 
 
-def gold_tables(flights: DataFrame, airlines: DataFrame, airports: DataFrame) -> tuple[DataFrame, dict[str, DataFrame]]:
-    """The three gold tables from one grouping-sets aggregation of cleaned flights.
+def gold_lookups(airlines: DataFrame, airports: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Carrier names and airport attributes for the gold tables; a code held twice fails here."""
+    return (unique_lookup(airlines.select("iata_code", F.col("airline").alias("airline_name")),
+                          "iata_code", "cleaned airlines"),
+            unique_lookup(airports.select("iata_code", F.col("airport").alias("airport_name"), "city", "state"),
+                          "iata_code", "cleaned airports"))
 
-    Returns the aggregated state (cache it while writing) and the tables.
-    Lookups must have unique codes (checked here).
-    """
-    names_a = unique_lookup(airlines.select("iata_code", F.col("airline").alias("airline_name")),
-                            "iata_code", "cleaned airlines")
-    names_p = unique_lookup(airports.select("iata_code", F.col("airport").alias("airport_name"), "city", "state"),
-                            "iata_code", "cleaned airports")
-    cols = ["airline", "origin_airport", "month", "day_of_week"]
+
+def gold_state(flights: DataFrame) -> DataFrame:
+    """Additive sums of cleaned flights for all three gold tables, from one grouping-sets aggregation."""
     sets = [[F.col(k) for k in keys] for keys in _GOLD_KEYS.values()]
-    state = flights.groupingSets(sets, *cols).agg(*kpi_state(cleaned_status()), F.grouping_id().alias("gid"))
+    return flights.groupingSets(sets, *STATE_KEYS).agg(*kpi_state(cleaned_status()), F.grouping_id().alias("gid"))
+
+
+def gold_from_state(state: DataFrame, carriers: DataFrame, airports: DataFrame) -> dict[str, DataFrame]:
+    """The three gold tables from their sums and the checked lookups."""
 
     def part(name: str) -> DataFrame:
         keys = _GOLD_KEYS[name]
-        gid = sum(1 << (len(cols) - 1 - i) for i, c in enumerate(cols) if c not in keys)
+        gid = sum(1 << (len(STATE_KEYS) - 1 - i) for i, c in enumerate(STATE_KEYS) if c not in keys)
         return state.where(F.col("gid") == F.lit(gid))
 
     airline = (part("airline_performance").withColumnRenamed("airline", "iata_code")
-               .join(names_a, "iata_code", "left")
+               .join(carriers, "iata_code", "left")
                .select("iata_code", "airline_name", *marts.measure_columns(marts.AIRLINE_MEASURES, False)))
     airport = (part("airport_delay_summary").withColumnRenamed("origin_airport", "iata_code")
-               .join(names_p, "iata_code", "left")
+               .join(airports, "iata_code", "left")
                .select("iata_code", "airport_name", "city", "state",
                        *marts.measure_columns(marts.AIRPORT_MEASURES, False)))
     mwd = part("delay_by_month_weekday").select(
         "month", "day_of_week", marts.day_name(F.col("day_of_week")).alias("day_name"),
         *marts.measure_columns(marts.MONTH_WEEKDAY_MEASURES, False))
-    return state, {"airline_performance": airline, "airport_delay_summary": airport,
-                   "delay_by_month_weekday": mwd}
+    return {"airline_performance": airline, "airport_delay_summary": airport, "delay_by_month_weekday": mwd}
+
+
+def gold_tables(flights: DataFrame, airlines: DataFrame, airports: DataFrame) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """The three gold tables of cleaned flights and the aggregated state they share (cache it while writing).
+
+    Lookups must have unique codes (checked here).
+    """
+    lookups = gold_lookups(airlines, airports)
+    state = gold_state(flights)
+    return state, gold_from_state(state, *lookups)
+
+
+def refresh_gold(spark: SparkSession, root: str, flights: DataFrame, airlines: DataFrame, airports: DataFrame) -> str:
+    """Build the gold tables of cleaned rows and replace those published under ``root`` in one step."""
+    state, gold = gold_tables(flights, airlines, airports)
+    state.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return snapshots.publish(spark, root, gold)
+    finally:
+        state.unpersist()
 
 
 def run_batch_elt(spark: SparkSession, flights: DataFrame, airlines: DataFrame, airports: DataFrame,

@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac import workspace
-from tarmac.operators import clean, enrich, marts, quality, reports, risk
+from tarmac.operators import certainty, clean, connections, drift, enrich, marts, names, quality, reports, risk, rotations
 from tarmac.plans import batch_elt as batch_plan
-from tarmac.plans import deliveries, history, maintenance, message_flow
+from tarmac.plans import deliveries, fleet, history, maintenance, message_flow
 from tarmac.schemas import BRONZE_FLIGHT_SCHEMA, BRONZE_SCHEMAS
 from tarmac.sources import csv, tables
 from tarmac.sources.messages import decode_messages, encode_messages
@@ -307,6 +307,51 @@ def late_arrival_risk(spark: SparkSession, root: str) -> DataFrame:
     return risk.late_risk(flights.where(held_out), spark.read.parquet(path))
 
 
+def fleet_flights(spark: SparkSession, root: str) -> DataFrame:
+    """Cleaned flights of the fleet whose aircraft are followed day by day."""
+    return clean.clean_flights(tables.read_table(spark, root, "fleet_flights"))
+
+
+def delay_chain_sources(spark: SparkSession, root: str) -> DataFrame:
+    """Airports where chains of late flights begin."""
+    return rotations.delay_chain_sources(fleet_flights(spark, root))
+
+
+def aircraft_on_ground_peaks(spark: SparkSession, root: str) -> DataFrame:
+    """The busiest minute on the ground of each airport and date."""
+    return rotations.ground_peaks(rotations.ground_stays(fleet_flights(spark, root)))
+
+
+def broken_connections(spark: SparkSession, root: str) -> DataFrame:
+    """Connections offered and broken at each airport."""
+    return connections.broken_connections(fleet_flights(spark, root))
+
+
+def airline_performance_as_named(spark: SparkSession, root: str) -> DataFrame:
+    """Carrier KPIs under the names the carriers had on the days of the flights."""
+    return names.airline_performance_as_named(cleaned_flights(spark, root), tables.read_table(spark, root, "carrier_names"))
+
+
+def delay_rank_ranges(spark: SparkSession, root: str) -> DataFrame:
+    """Delay ranks of carriers and airports, and how far chance could move them."""
+    return certainty.delay_rank_ranges(cleaned_flights(spark, root))
+
+
+def delivery_drift_report(spark: SparkSession, root: str) -> DataFrame:
+    """Shifts of delays and flight times from each delivery to the next."""
+    delivered = tables.read_table(spark, root, "flight_deliveries")
+    return drift.delivery_drift(clean.clean_flights(delivered, carried=["delivery_no"]))
+
+
+def fleet_size_by_period(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Add each delivery's flights to the fleet summaries under ``store``; returns the fleet sizes they give."""
+    store = store or workspace.new_run_dir(spark, "fleet_size_by_period")
+    delivered = tables.read_table(spark, root, "flight_deliveries")
+    for (number,) in delivered.select("delivery_no").distinct().orderBy("delivery_no").collect():
+        fleet.add_flights(spark, store, clean.clean_flights(delivered.where(F.col("delivery_no") == number)))
+    return fleet.fleet_size_by_period(spark, store)
+
+
 # --- message flow -----------------------------------------------------------------
 
 def given_log(root: str) -> FileTopicLog:

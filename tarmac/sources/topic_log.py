@@ -12,7 +12,9 @@ A log yields the columns of a broker source: ``msg_key``, ``msg_value``,
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,6 +43,12 @@ class FileTopicLog:
     def read(self, spark: SparkSession, topic: str | None = None) -> DataFrame:
         return _only_topic(spark.read.schema(TOPIC_LOG_SCHEMA).parquet(self.path), topic)
 
+    def read_range(self, spark: SparkSession, topic: str, offsets: dict[int, tuple[int, int]]) -> DataFrame:
+        """The messages of ``topic`` between the first and last offset given for each partition."""
+        wanted = [(F.col("partition_no") == F.lit(number)) & F.col("msg_offset").between(first, last)
+                  for number, (first, last) in offsets.items()]
+        return self.read(spark, topic).where(reduce(lambda one, other: one | other, wanted, F.lit(False)))
+
     def stream(self, spark: SparkSession, topic: str | None = None,
                max_files_per_trigger: int | None = DEFAULT_FILES_PER_BATCH) -> DataFrame:
         """A streaming read from the earliest message; files are taken oldest first.
@@ -102,6 +110,14 @@ class KafkaTopicLog:
         r = r.option("subscribe", topic) if topic else r.option("subscribePattern", ".*")
         return self._normalise(r.options(**self.options).option("startingOffsets", "earliest").load())
 
+    def read_range(self, spark: SparkSession, topic: str, offsets: dict[int, tuple[int, int]]) -> DataFrame:
+        """The messages of ``topic`` between the first and last offset given for each partition."""
+        r = (spark.read.format("kafka").option("kafka.bootstrap.servers", self.bootstrap_servers).options(**self.options)
+             .option("assign", json.dumps({topic: sorted(offsets)})))
+        for option, end, beyond in (("startingOffsets", 0, 0), ("endingOffsets", 1, 1)):
+            r = r.option(option, json.dumps({topic: {str(number): pair[end] + beyond for number, pair in offsets.items()}}))
+        return self._normalise(r.load())
+
     def stream(self, spark: SparkSession, topic: str | None = None,
                max_files_per_trigger: int | None = None, max_offsets_per_trigger: int | None = None) -> DataFrame:
         """A streaming read from the earliest offset; ``max_offsets_per_trigger`` bounds each batch.

@@ -1,10 +1,9 @@
 """Dropping flight messages that a later producer run sent again.
 
 Two messages are copies when key and value are byte-equal.  The first copy
-is the one sent earliest (ties: lowest partition, then lowest offset).  Each
-micro-batch is reduced to its first copies, and only those that earlier
-batches have not stored are written, under the batch's id.  So a replay
-adds nothing, and copies may be any time apart without streaming state.
+is the one sent earliest (ties: lowest partition, then lowest offset).  The
+stream remembers where each distinct message was first seen and writes a message
+only when that is news.  So a replay adds nothing, and copies may be any time apart.
 """
 
 from __future__ import annotations
@@ -36,28 +35,41 @@ def _flatten(df: DataFrame) -> DataFrame:
 
 
 def start_dedup_stream(spark: SparkSession, log, path: str, checkpoint: str, drain: bool = True) -> StreamingQuery:
-    stream = log.stream(spark, "flights").select(*OUTPUT)
-    w = (stream.writeStream.foreachBatch(_new_copies_writer(path))
+    """Write each first copy of the flights topic to ``path`` once, however often its message is sent again.
+
+    For every distinct message the stream keeps a digest and the place of its first
+    copy.  A batch looks up only its own digests there, and the new first copies are
+    fetched from its own range of the log, so its work does not grow with what came
+    before.  On a cluster, keep this state in the RocksDB state store.
+    """
+    messages = log.stream(spark, "flights").select(
+        _digest().alias("digest"), "sent_at", "partition_no", "msg_offset", F.current_timestamp().alias("arrived"))
+    seen = messages.groupBy("digest").agg(
+        F.min(F.struct("sent_at", "partition_no", "msg_offset", "arrived")).alias("first"), F.max("arrived").alias("arrived"))
+    w = (seen.writeStream.outputMode("update").foreachBatch(_new_copies_writer(log, path))
          .option("checkpointLocation", checkpoint).queryName(f"dedup_{uuid.uuid4().hex[:6]}"))
     w = w.trigger(availableNow=True) if drain else w.trigger(processingTime="30 seconds")
     return w.start()
 
 
-def _new_copies_writer(path: str):
-    """Writes those first copies of a batch that no earlier batch has stored, or only with a later copy.
+def _new_copies_writer(log, path: str):
+    """Writes the messages whose first copy arrived in the batch itself.
 
-    Copies are compared by digest.  What earlier batches stored is the only state,
-    so a batch that is tried again writes the same rows.
+    All rows of a batch carry the same time of arrival, also when it is tried again.
     """
     write = change_writer(path)
 
     def write_new(batch: DataFrame, batch_id: int) -> None:
-        found = first_copies(batch).withColumn("digest", _digest())
-        if batch_id > 0:
-            stored = _stored(batch.sparkSession, path).where(F.col("batch_id") < batch_id)
-            known = stored.groupBy("digest").agg(F.min("first").alias("known"))
-            found = found.join(known, "digest", "left").where("known IS NULL OR first < known").drop("known")
-        write(found, batch_id)
+        first = ["first.partition_no", "first.msg_offset"]
+        new = batch.where("first.arrived = arrived").select("digest", "first.sent_at", *first).persist()
+        try:
+            ranges = new.groupBy("partition_no").agg(F.min("msg_offset"), F.max("msg_offset")).collect()
+            messages = log.read_range(batch.sparkSession, "flights", {row[0]: (row[1], row[2]) for row in ranges})
+            found = messages.drop("sent_at").join(new, ["partition_no", "msg_offset"])
+            write(found.select("msg_key", "msg_value", F.struct("sent_at", *(c.split(".")[1] for c in first)).alias("first"),
+                               "digest"), batch_id)
+        finally:
+            new.unpersist()
 
     return write_new
 

@@ -8,7 +8,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ["flights", "airlines", "airports", "topic_messages", "flight_deliveries"]
+TABLES = ["flights", "airlines", "airports", "topic_messages", "flight_deliveries", "fleet_flights", "carrier_names"]
 
 
 def duckdb_rows(root: str, sql: str) -> list[tuple]:

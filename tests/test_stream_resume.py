@@ -64,3 +64,24 @@ def test_dedup_stream_resumes_without_reemitting(spark, sf0001):
     assert_same_rows(got.collect(), want.collect())
     # Re-sent copies come later, so every first copy is from the first publish.
     assert got.count() == encode_messages(tables.raw_flights(spark, sf0001), "flight_number").distinct().count()
+
+
+class _RecordingLog(FileTopicLog):
+    ranges: list = []
+
+    def read_range(self, spark, topic, offsets):
+        self.ranges.append(offsets)
+        return super().read_range(spark, topic, offsets)
+
+
+def test_dedup_reads_only_the_new_part_of_the_log(spark, monkeypatch):
+    run = workspace.new_run_dir(spark, "dedup_ranges")
+    monkeypatch.setattr(dedup, "_stored", None)  # what was written before must not be read
+    log = _RecordingLog(f"{run}/log")
+    for start in (0, 100, 0):  # the third part sends the first one again
+        texts = spark.range(start, start + 100, numPartitions=1).select(
+            F.lit("flights").alias("topic"), F.lit(b"1").alias("msg_key"), F.col("id").cast("string").cast("binary").alias("msg_value"))
+        log.publish(texts)
+        await_all([dedup.start_dedup_stream(spark, log, f"{run}/first", f"{run}/checkpoint")])
+    assert [{number: last - first for number, (first, last) in ranges.items()} for ranges in log.ranges if ranges] == [{0: 99}, {0: 99}]
+    assert spark.read.parquet(f"{run}/first").groupBy("batch_id").count().orderBy("batch_id").select("count").collect() == [(100,), (100,)]

@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-import re
-
 import numpy as np
+import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import BooleanType, DoubleType, LongType, StringType, StructField, StructType
 
 from tarmac.llm.compression import DictionarySizes, raw_dictionary
 from tarmac.llm.labelled import fold, labelled_sample
@@ -23,17 +22,21 @@ UNDETERMINED = "und"
 #: How fast confidence grows with the difference in compressed bytes for each byte of text.
 SHARPNESS = 60.0
 
-_OTHER_THAN_LETTERS = re.compile(r"[\W\d_]+")
+#: Words are letters with the marks that belong to them, such as vowel signs.
+_OTHER_THAN_LETTERS, _LETTER = regex.compile(r"[^\p{L}\p{M}]+"), regex.compile(r"\p{L}")
+#: Difference of the two best languages, in compressed bytes for each byte of text, below which a text is rejected.
+MIN_MARGIN = 0.005
 
 
 def languages(
-    docs: DataFrame, labels: DataFrame, min_margin: float = 0.0, sample_per_language: int = SAMPLE_PER_LANGUAGE
+    docs: DataFrame, labels: DataFrame, min_margin: float = MIN_MARGIN, sample_per_language: int = SAMPLE_PER_LANGUAGE
 ) -> DataFrame:
-    """The language of each text: doc_id, lang_pred and score, the confidence from 0 to 1.
+    """The language of each text: doc_id, lang_pred, score (the confidence from 0 to 1) and rejected.
 
     ``labels`` holds doc_id and label, the languages to learn.  A text is
-    undetermined, with score zero, if it is null, has no letter, or if its best two
-    languages differ by less than ``min_margin`` compressed bytes for each byte.
+    undetermined, with score zero, if it is null or has no letter.  It is rejected if
+    it is undetermined, or if its best two languages differ by less than
+    ``min_margin`` compressed bytes for each byte; ``lang_pred`` still names the best.
     Ties go to the language first in alphabetical order.  Without any label every
     text is undetermined.
     """
@@ -50,33 +53,32 @@ def learned(sample) -> dict[str, bytes]:
 
 def letters(text: str) -> str:
     """The words of a text in lower case, without digits and signs, which no language owns."""
-    return _OTHER_THAN_LETTERS.sub(" ", text.lower()).strip()
+    return _OTHER_THAN_LETTERS.sub(" ", text.lower()).strip() if _LETTER.search(text) else ""
 
 
 def identified(docs: DataFrame, dictionaries: dict[str, bytes], min_margin: float) -> DataFrame:
     names = list(dictionaries)
     schema = StructType(
-        [StructField("doc_id", LongType()), StructField("lang_pred", StringType()), StructField("score", DoubleType())]
+        [StructField("doc_id", LongType()), StructField("lang_pred", StringType()), StructField("score", DoubleType()),
+         StructField("rejected", BooleanType())]
     )
 
     def build():
         sizes = DictionarySizes([dictionaries[name] for name in names], WINDOW_BYTES, LEVEL)
 
-        def one(text: str) -> tuple[str, float]:
+        def one(text: str) -> tuple[str, float, bool]:
             words = letters(text)
             if not words or not names:
-                return UNDETERMINED, 0.0
+                return UNDETERMINED, 0.0, True
             ratios = sizes.ratios(words)
             best, second = ratios.argmin(), np.partition(np.append(ratios, np.inf), 1)[1]
-            if second - ratios[best] < min_margin:
-                return UNDETERMINED, 0.0
-            return names[best], float(1 / np.exp(SHARPNESS * (ratios[best] - ratios)).sum())
+            score = float(1 / np.exp(SHARPNESS * (ratios[best] - ratios)).sum())
+            return names[best], score, bool(second - ratios[best] < min_margin)
 
         def run(rows: Columns) -> Columns:
             found = [one(text or "") for text in rows["text"]]
-            return {
-                "doc_id": rows["doc_id"], "lang_pred": [lang for lang, _ in found], "score": [score for _, score in found]
-            }
+            return {"doc_id": rows["doc_id"]} | {
+                name: [row[i] for row in found] for i, name in enumerate(("lang_pred", "score", "rejected"))}
 
         return run
 
@@ -87,4 +89,4 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
     """Languages of the documents table; a third of the documents is held out of training."""
     docs = read(spark, root, "documents")
     found = languages(docs, docs.select("doc_id", F.col("lang").alias("label")).where(fold(3) != 1))
-    return found.select("doc_id", (fold(3) == 1).alias("held_out"), "lang_pred", "score")
+    return found.select("doc_id", (fold(3) == 1).alias("held_out"), "lang_pred", "score", "rejected")

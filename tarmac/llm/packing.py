@@ -43,20 +43,21 @@ def packed(pieces: DataFrame, capacity: Capacity = Capacity()) -> DataFrame:
     """``pieces`` with the sequence each one goes to and its offset there, as few sequences as best fit finds.
 
     ``pieces`` has a column ``length``, from 1 to ``capacity.tokens``; other columns
-    are kept, but for ``task`` and ``place``, which are used here.  What a piece takes
+    are kept, but for ``sequence_id`` and ``offset``, which are set here.  What a piece takes
     of every capacity depends on its length alone.  So the plan is made for the counts
     of each length, a table no longer than ``capacity.tokens`` however many pieces
     there are, and each piece finds its own place by its rank among its equals.
     An empty table gives an empty result.
     """
-    ranked = stored(_ranked(pieces.drop("task", "place")), "pieces")
+    row = F.struct(*(F.col(f"`{name}`") for name in pieces.columns if name not in ("sequence_id", "offset")))
+    ranked = stored(_ranked(pieces.select("length", row.alias("piece"))), "pieces")
     held = ranked.groupBy("task", "length").agg(F.count("*").alias("held"))
     before = Window.partitionBy("length").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
     starts = held.select("task", "length", F.coalesce(F.sum("held").over(before), F.lit(0)).alias("from"))
     totals = held.groupBy("length").agg(F.sum("held").alias("count")).orderBy(F.desc("length")).collect()
     slots = best_fit([(row["length"], row["count"]) for row in totals], capacity)
     placed = ranked.join(starts, ["task", "length"]).withColumn("rank", F.col("from") + F.col("place"))
-    return _placed(placed.select(*pieces.drop("task", "place").columns, "rank"), slots)
+    return _placed(placed.select("length", "piece", "rank"), slots).select("piece.*", "sequence_id", "offset")
 
 
 def best_fit(counts: list[tuple[int, int]], capacity: Capacity) -> Slots:

@@ -28,6 +28,8 @@ _MARK = re.compile(r"[0-9@]")
 WINDOW, STRIDE = 96, 48
 #: Documents whose spans the tagger learns from, and the passes it makes over small batches of them.
 SAMPLE, TRAINING_STEPS, HIDDEN = 1500, 200, 16
+#: Documents that are searched for these spans, about.
+SEARCHED = 16 * SAMPLE
 #: Digits that a tagged span of each kind holds at least and at most.
 _DIGITS = {"email": (0, 30), "ip": (4, 12), "card": (14, 19), "phone": (10, 15)}
 
@@ -122,7 +124,10 @@ def _examples(texts: DataFrame) -> DataFrame:
 
         return run
 
-    marked = texts.where(F.col("text").rlike("[0-9@]"))
+    # Documents with the lowest hashes, in a number that does not grow with the table.
+    highest = (SEARCHED << 64) // max(SEARCHED, texts.count()) - 2**63 - 1
+    lowest = texts.where(F.xxhash64("doc_id") <= highest)
+    marked = lowest.where(F.col("text").rlike("[0-9@]"))
     return map_rows(marked, build, schema).orderBy(F.xxhash64("doc_id"), "doc_id", "text").limit(SAMPLE)
 
 
@@ -201,13 +206,14 @@ def _spans(tags: np.ndarray, start: int, text: str) -> Iterator[Span]:
 
 def _reconciled(text: str, votes: Counter) -> list[dict]:
     """Pattern matches, then tagged spans by agreeing windows and length, as far as they overlap nothing kept."""
-    base = set(pattern_matches(text))
-    kept, added = [span[1:] for span in base], []
+    base, added, taken = set(pattern_matches(text)), [], bytearray(len(text))
+    for _, start, end in base:
+        taken[start:end] = b"x" * (end - start)
     for (kind, start, end), _ in sorted(votes.items(), key=lambda vote: (-vote[1], vote[0][1] - vote[0][2], vote[0])):
         low, high = _DIGITS[kind]
         plausible = low <= sum(map(str.isdigit, text[start:end])) <= high and ("@" in text[start:end]) == (kind == "email")
-        if plausible and all(end <= s or e <= start for s, e in kept):
-            kept.append((start, end))
+        if plausible and taken.find(b"x", start, end) < 0:
+            taken[start:end] = b"x" * (end - start)
             added.append((kind, start, end))
     return ordered(base, added, KINDS)
 

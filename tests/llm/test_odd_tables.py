@@ -64,7 +64,10 @@ def test_items_shorter_than_a_shingle_are_found_inside_documents(spark):
 
 def test_packing_keeps_every_piece(docs):
     pieces = tokens.token_pieces(docs, tokens.default_tokenizer(), 4096, 1)
-    rows = packing.packed(pieces.withColumn("rank", F.lit("x")).drop("rank")).collect()
+    others = ["rank", "from", "task", "place", "held", "piece_no"]
+    named = pieces.select("*", *(F.lit(name).alias(name) for name in others), F.lit("old").alias("offset"))
+    rows = packing.packed(named).collect()
+    assert all(row[name] == name for row in rows for name in others)
     ends: dict[int, int] = {}
     for row in sorted(rows, key=lambda row: (row.sequence_id, row.offset)):
         assert row.offset == ends.get(row.sequence_id, 0) and len(row.ids) == 4 * row.length

@@ -2,7 +2,10 @@
 
 Each stage takes the session, the documents that the stage before it kept, and
 the folder of the other tables.  All but the last return documents with the
-columns they came with.  Rows that share a doc_id count as one document.
+columns they came with.  Rows without a doc_id are left out by the first stage that
+removes documents.  Rows that share a doc_id count as one document: all of them go,
+or one stays.  Null and empty texts are kept as documents without words, and empty
+tables give empty results.
 """
 
 from __future__ import annotations
@@ -22,7 +25,10 @@ def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document with the smallest doc_id of each group of near duplicates."""
     groups = simhash.near_duplicate_groups(docs, shingle_words=4, max_bits=4)
-    return _without(docs, groups.where("doc_id != component_id"))
+    kept = _without(docs, groups.where("doc_id != component_id"))
+    repeated = docs.groupBy("doc_id").count().where("count > 1").select("doc_id")
+    one_each = tables.stored(kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]), "repeated-documents")
+    return kept.join(repeated, "doc_id", "left_anti").select(*docs.columns).unionByName(one_each)
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -31,8 +37,10 @@ def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, with personal data replaced by its kind."""
+    """All documents, with personal data replaced by its kind, and their length where they carry it."""
     clean = personal.redacted(docs)
+    if "n_chars" not in docs.columns:
+        return clean
     return clean.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
@@ -42,7 +50,7 @@ def in_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    return docs.join(rejected.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    return docs.where("doc_id IS NOT NULL").join(rejected.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
 
 
 STAGES = [

@@ -319,7 +319,9 @@ def delay_chain_sources(spark: SparkSession, root: str) -> DataFrame:
 
 def aircraft_on_ground_peaks(spark: SparkSession, root: str) -> DataFrame:
     """The busiest minute on the ground of each airport and date."""
-    return rotations.ground_peaks(rotations.ground_stays(fleet_flights(spark, root)))
+    path = f"{workspace.new_run_dir(spark, 'aircraft_on_ground')}/stays"
+    rotations.ground_stays(fleet_flights(spark, root)).write.parquet(path)
+    return rotations.ground_peaks(spark.read.parquet(path))
 
 
 def broken_connections(spark: SparkSession, root: str) -> DataFrame:
@@ -340,7 +342,9 @@ def delay_rank_ranges(spark: SparkSession, root: str) -> DataFrame:
 def delivery_drift_report(spark: SparkSession, root: str) -> DataFrame:
     """Shifts of delays and flight times from each delivery to the next."""
     delivered = tables.read_table(spark, root, "flight_deliveries")
-    return drift.delivery_drift(clean.clean_flights(delivered, carried=["delivery_no"]))
+    path = f"{workspace.new_run_dir(spark, 'delivery_drift')}/value_counts"
+    drift.value_counts(clean.clean_flights(delivered, carried=["delivery_no"])).write.parquet(path)
+    return drift.delivery_drift(spark.read.parquet(path))
 
 
 def fleet_size_by_period(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
@@ -363,10 +367,15 @@ def bronze_batch(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     """Bronze rows of the three topics decoded from the log as a batch.
 
     Gives the same rows as draining the bronze streams; jobs that only need
-    bronze as an input use it to skip stream start-up.
+    bronze as an input use it to skip stream start-up.  The lookups, which joins
+    count and then broadcast, are stored first, so each topic is read once.
     """
-    log = given_log(root)
-    return {t: decode_messages(log.read(spark, t), s) for t, s in BRONZE_SCHEMAS.items()}
+    log, run = given_log(root), workspace.new_run_dir(spark, "bronze_lookups")
+    rows = {t: decode_messages(log.read(spark, t), s) for t, s in BRONZE_SCHEMAS.items()}
+    for lookup in ("airlines", "airports"):
+        rows[lookup].write.parquet(f"{run}/{lookup}")
+        rows[lookup] = spark.read.schema(BRONZE_SCHEMAS[lookup]).parquet(f"{run}/{lookup}")
+    return rows
 
 
 def silver(spark: SparkSession, root: str) -> DataFrame:

@@ -12,18 +12,25 @@ MEASURES = ("departure_delay", "arrival_delay", "taxi_out", "taxi_in", "air_time
 TOLERATED, CHANCE = 0.05, 1.63
 
 
-def delivery_drift(flights: DataFrame) -> DataFrame:
-    """Each delivery's measures compared with those of the delivery before it.
+def value_counts(flights: DataFrame) -> DataFrame:
+    """How many flights of each delivery have each value of a measure.
 
-    ``flights`` are cleaned flights with their ``delivery_no``.  ``shift`` is the
-    largest difference between the two deliveries' shares of values up to any
-    number: 0 for equal distributions, 1 for separate ones.  Flights are counted by
-    value, which is exact and leaves little to compare, since all measures are whole
-    minutes or miles.  Cancelled flights are left out, repeated rows count.
+    ``flights`` are cleaned flights with their ``delivery_no``.  Measures are whole
+    minutes or miles, so the counts stay small however many flights there are.
+    Cancelled flights are left out, repeated rows count.
     """
     measured = F.explode(F.array(*(F.struct(F.lit(name).alias("measure"), F.col(name).cast("long").alias("value")) for name in MEASURES)))
-    counts = flights.where("NOT cancelled").select("delivery_no", measured.alias("m")).groupBy("delivery_no", "m.measure", "m.value").agg(
+    return flights.where("NOT cancelled").select("delivery_no", measured.alias("m")).groupBy("delivery_no", "m.measure", "m.value").agg(
         F.count(F.lit(1)).alias("flights"))
+
+
+def delivery_drift(counts: DataFrame) -> DataFrame:
+    """Each delivery's measures compared with those of the delivery before it, from their value counts.
+
+    ``shift`` is the largest difference between the two deliveries' shares of values
+    up to any number: 0 for equal distributions, 1 for separate ones.  ``counts`` is
+    read several times, so store it first.
+    """
     present = F.when(F.col("value").isNotNull(), F.col("flights"))
     sizes = counts.groupBy("delivery_no", "measure").agg(
         F.sum("flights").alias("operated_flights"), F.coalesce(F.sum(present), F.lit(0)).alias("present"))

@@ -82,7 +82,8 @@ def ground_peaks(stays: DataFrame) -> DataFrame:
 
     Dates on which a stay begins or ends are listed.  Arrivals and departures are
     added up by minute.  The sum of each earlier date is carried into the next, so
-    every date of an airport is counted on its own.
+    every date of an airport is counted on its own.  ``stays`` is read several times,
+    so store it first.
     """
 
     def day(minute: str):

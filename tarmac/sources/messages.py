@@ -62,16 +62,20 @@ def _typed(raw: Column, dtype: T.DataType) -> Column:
 def decode_messages(messages: DataFrame, schema: T.StructType, keep: tuple[str, ...] = ()) -> DataFrame:
     """Typed rows of ``schema`` from ``msg_value``, with the ``keep`` columns first.
 
-    The JSON text is parsed once per message into text fields that come out
-    of a generator (``inline``).  Catalyst cannot inline a generator's output
+    The JSON text is parsed once per message, as the only element of an array, into
+    text fields that come out of a generator (``inline``).  Text behind the object
+    breaks that array or adds to it.  Catalyst cannot inline a generator's output
     into later expressions, so filters on decoded columns never copy the
     parser once per field, and the plan stays small.
     """
-    as_text = T.StructType([T.StructField(f.name, T.StringType(), True) for f in schema.fields])
-    value = F.col("msg_value")
-    parsed = F.from_json(F.when(is_well_formed(value), message_text(value)), as_text)
+    as_text = T.ArrayType(T.StructType([T.StructField(f.name, T.StringType(), True) for f in schema.fields]))
+    text = message_text(F.col("msg_value"))
+    # Only a text that closes the array itself could hide what follows; such rare texts are checked in full.
+    whole = F.when(F.contains(text, F.lit("]")), is_well_formed(F.col("msg_value"))).otherwise(F.startswith(F.ltrim(text), F.lit("{")))
+    parsed = F.from_json(F.when(whole, F.concat(F.lit("["), text, F.lit("]"))), as_text, {"allowSingleQuotes": "false"})
     empty = F.struct(*[F.lit(None).cast("string").alias(f.name) for f in schema.fields])
-    fields = messages.select(*keep, F.inline(F.array(F.coalesce(parsed, empty))))
+    only = F.transform(F.array(parsed), lambda rows: F.coalesce(F.when(F.size(rows) == 1, rows[0]), empty))
+    fields = messages.select(*keep, F.inline(only))
     return fields.select(*keep, *[_typed(F.col(f.name), f.dataType).alias(f.name) for f in schema.fields])
 
 

@@ -113,6 +113,6 @@ def test_a_planted_shift_is_reported_and_an_unchanged_delivery_is_not(spark):
     values = spark.range(2000).select((F.col("id") % 100).cast("int").alias("value"), F.lit(False).alias("cancelled"))
     parts = [values.select("cancelled", F.lit(number).cast("long").alias("delivery_no"), *(
         (F.col("value") + (15 if number == 3 and name == "taxi_out" else 0)).alias(name) for name in drift.MEASURES)) for number in (1, 2, 3)]
-    found = drift.delivery_drift(parts[0].union(parts[1]).union(parts[2])).collect()
+    found = drift.delivery_drift(drift.value_counts(parts[0].union(parts[1]).union(parts[2]))).collect()
     assert {(row.delivery_no, row.measure) for row in found if row.shifted} == {(3, "taxi_out")}
     assert {round(row.shift, 6) for row in found} == {0.0, 0.15}

@@ -44,11 +44,13 @@ def test_topic_filter_reaches_the_scan(spark, sf0001):
 
 
 def test_message_fields_are_parsed_once(spark, sf0001):
-    """One parser for all fields of a topic; the checks that a message is one object parse no fields."""
-    flights, lookup = "from_json(StructField(YEAR", "from_json(StructField(IATA_CODE"
-    assert _optimized(jobs.decode_flight_messages(spark, sf0001)).count(flights) == 1
+    """One parser for every message, and two more only for texts with a bracket; silver reads the log once."""
+    fields, bracket = "from_json(ArrayType(StructType(StructField(YEAR", "CASE WHEN Contains("
+    plan = _optimized(jobs.decode_flight_messages(spark, sf0001))
+    assert (plan.count(fields), plan.count("from_json("), plan.count(bracket)) == (1, 3, 1)
     plan = _optimized(jobs.drop_incomplete_rows(spark, sf0001))
-    assert (plan.count(flights), plan.count(lookup)) == (1, 2)
+    assert (plan.count(fields), plan.count("from_json("), plan.count("msg_value#") > 0) == (1, 3, True)
+    assert plan.count("Relation [msg_key") == 1
 
 
 def test_gold_tables_share_one_aggregation(spark, sf0001):

@@ -35,7 +35,7 @@ def folder(spark):
     item = _prose(rng, 30)
     texts = {i: _prose(rng) for i in range(200)}
     texts |= {200 + i: f"{_prose(rng, 30)} vile scum idiots {_prose(rng, 20)} filthy scum" for i in range(60)}
-    texts |= {300: texts[3], 301: texts[4] + " end", 302: f"{_prose(rng)} {item} {_prose(rng)}", 303: _prose(rng) + " mail a.b@example.org"}
+    texts |= {300: texts[3], 301: texts[4].upper(), 302: f"{_prose(rng)} {item} {_prose(rng)}", 303: _prose(rng) + " mail a.b@example.org"}
     rows = [*texts.items(), (5, texts[5]), (None, _prose(rng))]
     spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{path}/documents.parquet")
     labels = [(i, 1, int(200 <= i < 300)) for i in texts if i % 3]

@@ -45,7 +45,7 @@ def test_topic_filter_reaches_the_scan(spark, sf0001):
 
 def test_message_fields_are_parsed_once(spark, sf0001):
     """One parser for every message, and two more only for texts with a bracket; silver reads the log once."""
-    fields, bracket = "from_json(ArrayType(StructType(StructField(YEAR", "CASE WHEN Contains("
+    fields, bracket = "from_json(ArrayType(StructType(StructField(YEAR", "THEN Contains("
     plan = _optimized(jobs.decode_flight_messages(spark, sf0001))
     assert (plan.count(fields), plan.count("from_json("), plan.count(bracket)) == (1, 3, 1)
     plan = _optimized(jobs.drop_incomplete_rows(spark, sf0001))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac import workspace
-from tarmac.operators import certainty, clean, connections, drift, enrich, marts, names, quality, reports, risk, rotations
+from tarmac.operators import certainty, clean, connections, drift, effects, enrich, marts, names, quality, reports, risk, rotations
 from tarmac.plans import batch_elt as batch_plan
 from tarmac.plans import deliveries, fleet, history, maintenance, message_flow
 from tarmac.schemas import BRONZE_FLIGHT_SCHEMA, BRONZE_SCHEMAS
@@ -339,6 +339,13 @@ def delay_rank_ranges(spark: SparkSession, root: str) -> DataFrame:
     return certainty.delay_rank_ranges(cleaned_flights(spark, root))
 
 
+def adjusted_delay_effects(spark: SparkSession, root: str) -> DataFrame:
+    """Minutes that each carrier, airport and month adds to arrival delays, adjusted for the others."""
+    path = workspace.new_run_dir(spark, "adjusted_delay_effects")
+    effects.shared_flights(cleaned_flights(spark, root)).write.parquet(path)
+    return effects.adjusted_delay_effects(spark.read.parquet(path))
+
+
 def delivery_drift_report(spark: SparkSession, root: str) -> DataFrame:
     """Shifts of delays and flight times from each delivery to the next."""
     delivered = tables.read_table(spark, root, "flight_deliveries")

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tarmac import jobs, workspace
-from tarmac.operators import certainty, connections, drift, names, rotations
+from tarmac.operators import certainty, connections, drift, effects, names, rotations
 from tarmac.plans import fleet
 from tests.oracle import assert_same_rows, duckdb_rows
 
@@ -98,6 +98,30 @@ def test_rank_ranges_agree_with_redrawing_every_flight(spark, sf0001):
         assert (rank > row.rank_high).mean() <= 0.1 and (rank >= row.rank_high).mean() >= 0.01
 
 
+def test_effects_are_the_least_squares_solution(spark, sf0001):
+    found = {(row.factor, row.factor_value): row for row in jobs.adjusted_delay_effects(spark, sf0001).collect()}
+    flown = jobs.cleaned_flights(spark, sf0001).where("NOT cancelled AND arrival_delay IS NOT NULL")
+    rows = flown.select(*effects.FACTORS, "arrival_delay").collect()
+    keys = [[(name, str(row[name])) for name in effects.FACTORS] for row in rows]
+    place = {key: i for i, key in enumerate(sorted(set().union(*keys)))}
+    assert found.keys() == place.keys()
+    design, delay = np.zeros((len(rows), len(place))), np.array([row.arrival_delay for row in rows], float)
+    for flight, values in enumerate(keys):
+        design[flight, [place[key] for key in values]] = 1
+    want = np.linalg.solve(design.T @ design + 10 * np.eye(len(place)), design.T @ (delay - delay.mean()))
+    for key, i in place.items():
+        own = delay[design[:, i] == 1]
+        assert found[key].flights == len(own) and abs(found[key].avg_arrival_delay_min - own.mean()) <= 0.005 + 1e-9
+        assert abs(found[key].effect_min - want[i]) <= 2 * effects.TOLERANCE
+
+
+def test_effects_of_no_flights(spark):
+    none = spark.createDataFrame([("AA", "AAA", "BBB", 1, None, False), ("AA", "AAA", "BBB", 1, 5, True)],
+                                 "airline string, origin_airport string, destination_airport string, month int, "
+                                 "arrival_delay int, cancelled boolean")
+    assert effects.adjusted_delay_effects(effects.shared_flights(none)).count() == 0
+
+
 def test_fleet_sizes_come_from_summaries(spark, sf0001):
     exact = {tuple(row[:3]): row[3] for row in duckdb_rows(sf0001, fleet.EXACT_FLEET_SIZE_SQL)}
     store = workspace.new_run_dir(spark, "fleet")

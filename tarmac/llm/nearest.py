@@ -13,10 +13,10 @@ from pyspark.sql.types import BinaryType, DoubleType, IntegerType, LongType, Str
 
 from tarmac.llm.tables import read, stored
 
-#: Vectors scanned together.
-BLOCK = 1024
-#: Blocks of rows, and of queries, that meet in one task.
-BLOCKS_PER_TASK = 64
+#: Vectors scanned together, and queries that scan them together.
+BLOCK, QUERIES = 1024, 128
+#: Vectors, and queries, that meet in one task.
+PER_TASK = 65536
 #: Cells that each dimension is cut into; a cell's number takes one byte.
 CELLS = 256
 
@@ -67,8 +67,8 @@ def _bounds(exact: DataFrame, k: int) -> DataFrame:
     """
     alike = Window.partitionBy("vector").orderBy("vec_id")
     distinct = exact.withColumn("copy", F.row_number().over(alike)).where(F.col("copy") <= k + 1)
-    rows = stored(_blocks(distinct, _cells, _APPROXIMATION), "cells")
-    queries = stored(_blocks(exact.where("is_query"), lambda numbers: [numbers], _QUERIES), "queries")
+    rows = stored(_blocks(distinct, BLOCK, _cells, _APPROXIMATION), "cells")
+    queries = stored(_blocks(exact.where("is_query"), QUERIES, lambda numbers: [numbers], _QUERIES), "queries")
     row_parts, query_parts = _parts(rows.count(), queries.count(), exact.sparkSession.sparkContext.defaultParallelism)
 
     def dealt(blocks: DataFrame, own: int, others: int, own_name: str, other_name: str) -> DataFrame:
@@ -85,14 +85,19 @@ def _bounds(exact: DataFrame, k: int) -> DataFrame:
 
 
 def _parts(rows: int, queries: int, cores: int) -> tuple[int, int]:
-    """Parts that row blocks and query blocks are dealt to, so that every core has several pairs of parts."""
-    query_parts = max(-(-queries // BLOCKS_PER_TASK), 1)
-    row_parts = max(-(-rows // BLOCKS_PER_TASK), -(-4 * cores // query_parts))
-    return max(min(row_parts, rows), 1), query_parts
+    """Parts that row blocks and query blocks are dealt to, so that every core has several pairs of parts.
+
+    Small tables are cut by queries first: every part of the rows gives each query ``k`` candidates or more.
+    """
+    query_parts = max(min(queries, 4 * cores), -(-queries * QUERIES // PER_TASK), 1)
+    row_parts = max(min(rows, 4 * cores // query_parts), -(-rows * BLOCK // PER_TASK), 1)
+    return row_parts, query_parts
 
 
-def _blocks(vectors: DataFrame, contents: Callable[[np.ndarray], list[np.ndarray]], schema: StructType) -> DataFrame:
-    """The vectors of each task in blocks of equal dimension."""
+def _blocks(
+    vectors: DataFrame, most: int, contents: Callable[[np.ndarray], list[np.ndarray]], schema: StructType
+) -> DataFrame:
+    """The vectors of each task in blocks of equal dimension, with ``most`` vectors at the most."""
     arrow = to_arrow_schema(schema)
 
     def block(ids: np.ndarray, numbers: np.ndarray) -> pa.RecordBatch:
@@ -108,9 +113,9 @@ def _blocks(vectors: DataFrame, contents: Callable[[np.ndarray], list[np.ndarray
                 ids, numbers = same["vec_id"].to_numpy(), same["vector"].flatten().to_numpy().reshape(-1, size)
                 if size in held:
                     ids, numbers = (np.concatenate(both) for both in zip(held[size], (ids, numbers), strict=True))
-                full = len(ids) - len(ids) % BLOCK
-                for start in range(0, full, BLOCK):
-                    yield block(ids[start : start + BLOCK], numbers[start : start + BLOCK])
+                full = len(ids) - len(ids) % most
+                for start in range(0, full, most):
+                    yield block(ids[start : start + most], numbers[start : start + most])
                 held[size] = ids[full:], numbers[full:]
         for ids, numbers in held.values():
             if len(ids):

@@ -21,7 +21,8 @@ def _best(vectors, queries, k):
 def test_search_over_many_blocks(spark, monkeypatch, spread):
     """With a wide spread, several numbers share a cell and the bounds leave doubt."""
     monkeypatch.setattr(nearest, "BLOCK", 100)
-    monkeypatch.setattr(nearest, "BLOCKS_PER_TASK", 2)
+    monkeypatch.setattr(nearest, "QUERIES", 10)
+    monkeypatch.setattr(nearest, "PER_TASK", 200)
     rng = np.random.default_rng(8)
     vectors = {i: np.floor(64 * spread * rng.normal(size=10 if i % 7 else 3)).astype(int) for i in range(1500)}
     vectors |= {1500 + i: vectors[20] for i in range(300)}  # one vector many times: ties go to the smaller ids

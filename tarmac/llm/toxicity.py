@@ -37,8 +37,8 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, sample_per_class: int =
 
     ``labels`` holds doc_id and label (1 toxic, 0 not).  A labelled sample gives the
     terms that voters look for.  A generative model then estimates how far to trust
-    each voter, and which ones repeat each other, from the given labels and the votes
-    on the whole sample.  Its posterior labels train the linear classifier that scores
+    each voter, and which ones repeat each other; the given labels anchor it, and the
+    votes alone decide on each document.  Its posterior labels train the linear classifier that scores
     all texts.  Null and empty texts hold no term and get the lowest score.  Without
     labels of both classes no term is known and every score is the same.
     """
@@ -113,25 +113,26 @@ def voter(term: str, precision: float) -> int:
 
 
 def posterior(votes: np.ndarray, labels: np.ndarray, rounds: int = 50) -> np.ndarray:
-    """The probability that each row is positive, from voters of unknown accuracy and labels that are nearly always right.
+    """The probability that each row is positive, from the votes alone; ``labels`` only anchor how far voters are trusted.
 
-    Expectation-maximisation over a hidden label and each voter's rate of votes
-    under either label.  Voters that still agree once the label is known repeat each
-    other; each one's evidence is divided by how many voters it stands for.
+    Expectation-maximisation over a hidden label and each voter's rate of votes under
+    either label, which counts given and estimated labels alike.  A row whose votes speak
+    against its label is overruled.  Voters that still agree once the label is known repeat
+    each other; each one's evidence is divided by how many voters it stands for.
     """
-    p = np.where(labels == 1, LABEL_ACCURACY, 1 - LABEL_ACCURACY)
-    given = np.log(p / (1 - p))
-    share = np.ones(votes.shape[1])
+    given = np.where(labels == 1, LABEL_ACCURACY, 1 - LABEL_ACCURACY)
+    p = given
     for _ in range(rounds):
-        prior = np.clip(p.mean(), 0.01, 0.99)
-        hit = (p @ votes + 1) / (p.sum() + 2)
-        false = ((1 - p) @ votes + 0.1) / ((1 - p).sum() + 2)
-        left = votes - np.outer(p, hit) - np.outer(1 - p, false)
+        known = (p + given) / 2
+        prior = np.clip(known.mean(), 0.01, 0.99)
+        hit = (known @ votes + 1) / (known.sum() + 2)
+        false = ((1 - known) @ votes + 0.1) / ((1 - known).sum() + 2)
+        left = votes - np.outer(known, hit) - np.outer(1 - known, false)
         scale = np.sqrt((left**2).mean(axis=0)) + 1e-9
         agreement = np.clip((left / scale).T @ (left / scale) / len(votes), 0, 1)
         share = 1 / np.where(agreement > 0.2, agreement, 0).sum(axis=1).clip(1)
         evidence = votes * np.log(hit / false) + (1 - votes) * np.log((1 - hit) / (1 - false))
-        p = 1 / (1 + np.exp(-np.clip(np.log(prior / (1 - prior)) + given + evidence @ share, -30, 30)))
+        p = 1 / (1 + np.exp(-np.clip(np.log(prior / (1 - prior)) + evidence @ share, -30, 30)))
     return p
 
 

@@ -171,6 +171,18 @@ def _flagged(raw: DataFrame) -> DataFrame:
                          (~airport_codes_valid()).alias("bad_airport_code"), malformed.alias("malformed_value"))
 
 
+def deal_rows(df: DataFrame, *keys: str, partitions: int = 200) -> DataFrame:
+    """``df`` dealt by ``keys`` (default: all columns) before it is grouped by these or by more columns.
+
+    Grouping whole rows keeps every distinct one of a task in memory.  Without this, a
+    task that reads a file holds all rows of its part of the file, and small partitions
+    are joined again by their compressed size, which is far below that of the rows in
+    memory.  Up to 200 partitions, Spark also writes the shuffle without holding
+    rows; give more for tables of over a billion rows.
+    """
+    return df.repartition(partitions, *(keys or df.columns))
+
+
 def dedupe_rows(df: DataFrame) -> DataFrame:
     """One copy of each distinct row (NULL equals NULL, '' differs from NULL).
 

@@ -186,12 +186,8 @@ def cancellation_reason_counts(raw_flights: DataFrame) -> DataFrame:
 
 
 def duplicate_flight_rows(raw_flights: DataFrame) -> DataFrame:
-    """Total rows, distinct rows and surplus copies, in one shuffle.
-
-    Rows are grouped on all columns with map-side combining, so a row
-    repeated millions of times is reduced before it is shuffled.
-    """
-    groups = raw_flights.groupBy(*raw_flights.columns).agg(F.count(F.lit(1)).alias("n"))
+    """Total rows, distinct rows and surplus copies, in one shuffle."""
+    groups = clean.deal_rows(raw_flights).groupBy(*raw_flights.columns).agg(F.count(F.lit(1)).alias("n"))
     return groups.agg(F.sum("n").cast("bigint").alias("total_rows"),
                       F.count(F.lit(1)).alias("distinct_rows")).select(
         F.coalesce("total_rows", F.lit(0).cast("bigint")).alias("total_rows"), "distinct_rows",

@@ -73,3 +73,14 @@ def test_large_lookups_are_not_forced_into_a_broadcast(spark, sf0001):
     assert "strategy=broadcast" in hinted._jdf.queryExecution().analyzed().toString()
     assert "strategy=broadcast" not in unhinted._jdf.queryExecution().analyzed().toString()
     assert_same_rows(hinted.collect(), unhinted.collect())
+
+
+def _shuffles_below_grouping(df) -> tuple[int, bool]:
+    """How often rows are shuffled by their first column, and whether no grouping comes before that."""
+    plan = _plan(df)
+    at = plan.rindex("Exchange hashpartitioning(year#")
+    return plan.count("Exchange hashpartitioning(year#"), "HashAggregate" not in plan[at:]
+
+
+def test_repeated_rows_are_counted_after_they_were_dealt(spark, sf0001):
+    assert _shuffles_below_grouping(jobs.duplicate_flight_rows(spark, sf0001)) == (1, True)

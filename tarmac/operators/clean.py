@@ -183,13 +183,12 @@ def deal_rows(df: DataFrame, *keys: str, partitions: int = 200) -> DataFrame:
     return df.repartition(partitions, *(keys or df.columns))
 
 
-def dedupe_rows(df: DataFrame) -> DataFrame:
+def dedupe_rows(df: DataFrame, *keys: str) -> DataFrame:
     """One copy of each distinct row (NULL equals NULL, '' differs from NULL).
 
-    Spark plans this as a hash aggregate on all columns with a map-side
-    partial step, so heavily repeated rows collapse before the shuffle.
+    With ``keys``, rows that agree in these stay together, so grouping by them needs no further shuffle.
     """
-    return df.dropDuplicates()
+    return deal_rows(df, *keys).dropDuplicates()
 
 
 # ---------------------------------------------------------------------------

@@ -84,3 +84,7 @@ def _shuffles_below_grouping(df) -> tuple[int, bool]:
 
 def test_repeated_rows_are_counted_after_they_were_dealt(spark, sf0001):
     assert _shuffles_below_grouping(jobs.duplicate_flight_rows(spark, sf0001)) == (1, True)
+
+
+def test_repeated_rows_are_dropped_after_they_were_dealt(spark, sf0001):
+    assert _shuffles_below_grouping(jobs.distinct_raw_flights(spark, sf0001)) == (1, True)

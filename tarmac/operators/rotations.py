@@ -11,11 +11,6 @@ from tarmac.functions.dates import (
 from tarmac.operators import clean
 
 
-def _distinct_flights(flights: DataFrame, *keys: str) -> DataFrame:
-    """Flights without repeated rows, dealt by ``keys``, so that grouping by these needs no further shuffle."""
-    return flights.repartition(*keys).dropDuplicates()
-
-
 def delay_chain_sources(flights: DataFrame) -> DataFrame:
     """Chains of late flights, by the airport that the first flight of each chain left from.
 
@@ -24,7 +19,7 @@ def delay_chain_sources(flights: DataFrame) -> DataFrame:
     without an arrival delay, ends it.  Cancelled flights and those without a tail
     number or a scheduled departure are left out, and repeated rows count once.
     """
-    flown = _distinct_flights(flights.where("NOT cancelled AND tail_number IS NOT NULL AND scheduled_departure IS NOT NULL"),
+    flown = clean.dedupe_rows(flights.where("NOT cancelled AND tail_number IS NOT NULL AND scheduled_departure IS NOT NULL"),
                               "tail_number", "flight_date")
     day = ["tail_number", "flight_date"]
     order = Window.partitionBy(*day).orderBy("scheduled_departure", F.desc_nulls_last("arrival_delay"), "origin_airport")
@@ -52,7 +47,7 @@ def ground_stays(flights: DataFrame) -> DataFrame:
     """
     leaves = minute_of(F.col("flight_date"), F.col("scheduled_departure")) + F.col("departure_delay")
     lands = landing_minute(*map(F.col, ("flight_date", "scheduled_departure", "scheduled_arrival"))) + F.col("arrival_delay")
-    flown = _distinct_flights(flights.where("NOT cancelled AND tail_number IS NOT NULL"), "tail_number").select(
+    flown = clean.dedupe_rows(flights.where("NOT cancelled AND tail_number IS NOT NULL"), "tail_number").select(
         "tail_number", "origin_airport", "destination_airport", leaves.alias("leaves"), lands.alias("lands")
     ).where("leaves IS NOT NULL AND lands IS NOT NULL")
     departures = flown.groupBy("tail_number", F.col("leaves").alias("minute")).agg(

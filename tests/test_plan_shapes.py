@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from tarmac import jobs
+from tarmac.operators import rotations
 
 
 def _plan(df) -> str:
@@ -88,3 +89,10 @@ def test_repeated_rows_are_counted_after_they_were_dealt(spark, sf0001):
 
 def test_repeated_rows_are_dropped_after_they_were_dealt(spark, sf0001):
     assert _shuffles_below_grouping(jobs.distinct_raw_flights(spark, sf0001)) == (1, True)
+
+
+def test_ground_stays_keep_their_partitions_small(spark, sf0001):
+    """Aircraft stay dealt over a given number of partitions, which are not joined again by their compressed size."""
+    plan = _plan(rotations.ground_stays(jobs.fleet_flights(spark, sf0001)))
+    dealt = [line for line in plan.split("\n") if "Exchange hashpartitioning(tail_number#" in line]
+    assert dealt and all("REPARTITION_BY_NUM" in line for line in dealt)

@@ -147,14 +147,15 @@ def inbound_delay_effect(flights: DataFrame) -> DataFrame:
 
     A flight's inbound flight is the same aircraft's last one of the day that was
     scheduled to leave before it; of several at that time, the one that arrived
-    latest.  Windows hold the departures of one aircraft on one day.
+    latest.  Windows hold the departures of one aircraft on one day, and flights are
+    shuffled once for them.
     """
     day = ["tail_number", "flight_date"]
-    operated = flights.where("NOT cancelled AND tail_number IS NOT NULL AND scheduled_departure IS NOT NULL").distinct()
-    times = operated.groupBy(*day, "scheduled_departure").agg(F.max("arrival_delay").alias("arrival_delay"))
-    before = F.lag(F.struct("arrival_delay")).over(Window.partitionBy(*day).orderBy("scheduled_departure"))
-    inbound = times.select(*day, "scheduled_departure", before.alias("inbound")).where("inbound IS NOT NULL")
-    linked = operated.join(inbound, [*day, "scheduled_departure"])
+    operated = clean.dedupe_rows(flights.where(
+        "NOT cancelled AND tail_number IS NOT NULL AND flight_date IS NOT NULL AND scheduled_departure IS NOT NULL"), *day)
+    earlier = Window.partitionBy(*day).orderBy("scheduled_departure").rangeBetween(Window.unboundedPreceding, -1)
+    inbound = F.max(F.struct("scheduled_departure", "arrival_delay")).over(earlier)
+    linked = operated.select("airline", "departure_delay", inbound.alias("inbound")).where("inbound IS NOT NULL")
     late = F.coalesce(F.col("inbound.arrival_delay") > 0, F.lit(False))
 
     def mean_delay(condition: Column) -> Column:

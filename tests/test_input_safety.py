@@ -114,6 +114,13 @@ def test_inbound_delay_by_hand(spark):
     assert [tuple(row) for row in marts.inbound_delay_effect(flights).collect()] == [("AA", 2, 1, 15.0, -2.0)]
 
 
+def test_inbound_flight_at_a_tie_is_the_latest_to_arrive(spark):
+    flights = clean.clean_flights(_flights(
+        spark, {"scheduled_departure": "0600", "arrival_delay": "5"}, {"scheduled_departure": "0600", "arrival_delay": None},
+        {"scheduled_departure": "0600", "arrival_delay": "-9"}, {"scheduled_departure": "0900", "departure_delay": "7"}))
+    assert [tuple(row) for row in marts.inbound_delay_effect(flights).collect()] == [("AA", 1, 1, 7.0, None)]
+
+
 def test_batch_run_leaves_a_report_and_no_old_copies(spark, sf0001):
     output = workspace.new_run_dir(spark, "batch_output")
     sizes = []

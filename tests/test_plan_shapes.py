@@ -96,3 +96,7 @@ def test_ground_stays_keep_their_partitions_small(spark, sf0001):
     plan = _plan(rotations.ground_stays(jobs.fleet_flights(spark, sf0001)))
     dealt = [line for line in plan.split("\n") if "Exchange hashpartitioning(tail_number#" in line]
     assert dealt and all("REPARTITION_BY_NUM" in line for line in dealt)
+
+
+def test_flights_are_shuffled_once_for_their_inbound_flights(spark, sf0001):
+    assert _plan(jobs.inbound_delay_effect(spark, sf0001)).count("Exchange hashpartitioning(tail_number#") == 1

@@ -289,7 +289,7 @@ def rejected_flight_rows(spark: SparkSession, root: str) -> DataFrame:
     run = workspace.new_run_dir(spark, "rejected_flight_rows")
     raw = tables.raw_flights(spark, root)
     clean.rejected_flights(raw).write.parquet(f"{run}/quarantine")
-    clean.clean_flights(clean.accepted_flights(raw)).write.parquet(f"{run}/flights")
+    clean.clean_accepted_flights(raw).write.parquet(f"{run}/flights")
     return spark.read.parquet(f"{run}/quarantine")
 
 

@@ -162,11 +162,40 @@ def accepted_flights(raw: DataFrame) -> DataFrame:
     return accepted.select(*RAW_FLIGHT_COLUMNS)
 
 
+def clean_accepted_flights(raw: DataFrame) -> DataFrame:
+    """Typed flights from the rows that :func:`rejected_flights` leaves over.
+
+    These hold no malformed value, so strict cleaning would check each value a second time for the same result.
+    """
+    return clean_flights(accepted_flights(raw), strict=False)
+
+
+# The numbers of a flight row, joined by commas, when nothing is unusual about them: a date that every year has, a
+# weekday, and integers of up to nine digits or blanks.  Possessive quantifiers (*+) keep the match linear.
+_USUAL_DATE = (r"[1-9][0-9]{3},(?:(?:0?[1-9]|1[0-2]),(?:0?[1-9]|1[0-9]|2[0-8])"
+               r"|(?:0?[13-9]|1[0-2]),(?:29|30)|(?:0?[13578]|1[02]),31)")
+_USUAL_NUMBERS = rf"\A{_USUAL_DATE},[0-9](?:, *+(?:[+-]?[0-9]{{1,9}}+ *+)?+){{%d}}\z"
+
+
+def _holds_malformed_value() -> Column:
+    """Whether a raw row holds a value that cleaning could not convert.
+
+    One pattern passes usual rows at once.  Only the others have each value
+    parsed, in a loop over the values instead of an expression for each: these
+    would make a method too long for Java to compile.
+    """
+    date = ["year", "month", "day"]
+    others = [c for c in RAW_FLIGHT_COLUMNS if c not in (*CLEAN_TEXT_COLUMNS, *date, "day_of_week")]
+    texts = [F.coalesce(F.col(c), F.lit("")) for c in (*date, "day_of_week", *others)]
+    usual = F.concat_ws(",", *texts).rlike(_USUAL_NUMBERS % len(others))
+    malformed = F.exists(F.array(*texts), lambda text: ~is_blank(text) & parse_int(text).isNull())
+    no_date = F.exists(F.array(F.struct(*(parse_int(c).alias(c) for c in date))),
+                       lambda parts: impossible_date(*(parts[c] for c in date)))
+    return F.when(usual, F.lit(False)).otherwise(is_blank("day_of_week") | malformed | no_date)
+
+
 def _flagged(raw: DataFrame) -> DataFrame:
-    numeric = [c for c in RAW_FLIGHT_COLUMNS if c not in CLEAN_TEXT_COLUMNS]
-    malformed = impossible_date(*(parse_int(c) for c in ("year", "month", "day")))
-    for c in numeric:
-        malformed = malformed | malformed_value(parse_int(c), F.col(c), c)
+    malformed = _holds_malformed_value()
     return raw.select(*RAW_FLIGHT_COLUMNS, (~required_fields_present()).alias("missing_field"),
                          (~airport_codes_valid()).alias("bad_airport_code"), malformed.alias("malformed_value"))
 

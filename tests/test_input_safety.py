@@ -64,6 +64,16 @@ def test_rejected_rows_carry_their_reasons_and_the_rest_loads(spark):
     assert clean.clean_flights(clean.accepted_flights(raw)).count() == 1
 
 
+def test_unusual_numbers_and_dates_are_judged_like_strict_cleaning(spark):
+    good = [{"taxi_in": " +7 "}, {"taxi_in": "2147483647"}, {"taxi_in": "  "}, {"taxi_in": None}, {"day": " 3"},
+            {"month": "2", "day": "29", "year": "2016"}, {"month": "12", "day": "31"}, {"day_of_week": "+1"}]
+    bad = [{"taxi_in": "1,2"}, {"taxi_in": "2147483648"}, {"taxi_in": "1 2"}, {"taxi_in": "7\n"}, {"taxi_in": "-"},
+           {"month": "2", "day": "29", "year": "2015"}, {"month": "4", "day": "31"}, {"month": "0"}, {"day_of_week": " "}]
+    assert [row[0] for row in clean._flagged(_flights(spark, *good)).select("malformed_value").collect()] == [False] * len(good)
+    assert [row[0] for row in clean._flagged(_flights(spark, *bad)).select("malformed_value").collect()] == [True] * len(bad)
+    assert clean.clean_flights(_flights(spark, *good)).collect() == clean.clean_accepted_flights(_flights(spark, *good, *bad)).collect()
+
+
 def test_exactly_one_json_object_is_well_formed(spark):
     good = ['{"a":"1"}', ' {"a":1} ', '{}', '{"a":{"b":[1]}}']
     bad = ['{"a":"1"} x', '{"a":1}{"b":2}', '{"a":1},{"b":2}', "{'a':'1'}", '[1]', '"a"', '1', '', '{"a":',

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from tarmac import jobs
-from tarmac.operators import rotations
+from tarmac.operators import clean, rotations
+from tarmac.sources import tables
 
 
 def _plan(df) -> str:
@@ -100,3 +101,9 @@ def test_ground_stays_keep_their_partitions_small(spark, sf0001):
 
 def test_flights_are_shuffled_once_for_their_inbound_flights(spark, sf0001):
     assert _plan(jobs.inbound_delay_effect(spark, sf0001)).count("Exchange hashpartitioning(tail_number#") == 1
+
+
+def test_values_of_rejected_rows_are_parsed_in_a_loop(spark, sf0001):
+    """An expression for each value would make a method too long to be compiled; usual rows are not parsed at all."""
+    flags = clean._flagged(tables.raw_flights(spark, sf0001)).select("malformed_value")
+    assert _optimized(flags).count("try_cast(") <= 4

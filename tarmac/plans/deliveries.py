@@ -33,7 +33,7 @@ def take_in(spark: SparkSession, store: str, delivery_no: int, flights: DataFram
         rows.write.mode("overwrite").parquet(f"{store}/{table}/{DELIVERY}={delivery_no}")
 
     keep(clean.rejected_flights(flights), "rejected")
-    keep(clean.clean_flights(clean.accepted_flights(flights)), "flights")
+    keep(clean.clean_accepted_flights(flights), "flights")
     keep(batch_elt.gold_state(spark.read.parquet(f"{store}/flights/{DELIVERY}={delivery_no}")), "sums")
     state = spark.read.parquet(f"{store}/sums").groupBy("gid", *batch_elt.STATE_KEYS).agg(*merge_state())
     state.persist(StorageLevel.MEMORY_AND_DISK)

@@ -107,3 +107,7 @@ def test_values_of_rejected_rows_are_parsed_in_a_loop(spark, sf0001):
     """An expression for each value would make a method too long to be compiled; usual rows are not parsed at all."""
     flags = clean._flagged(tables.raw_flights(spark, sf0001)).select("malformed_value")
     assert _optimized(flags).count("try_cast(") <= 4
+
+
+def test_accepted_rows_are_not_checked_again(spark, sf0001):
+    assert "raise_error" not in _optimized(clean.clean_accepted_flights(tables.raw_flights(spark, sf0001)))

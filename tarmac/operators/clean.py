@@ -181,8 +181,7 @@ def _holds_malformed_value() -> Column:
     """Whether a raw row holds a value that cleaning could not convert.
 
     One pattern passes usual rows at once.  Only the others have each value
-    parsed, in a loop over the values instead of an expression for each: these
-    would make a method too long for Java to compile.
+    parsed, in a loop over the values, which keeps the generated code short.
     """
     date = ["year", "month", "day"]
     others = [c for c in RAW_FLIGHT_COLUMNS if c not in (*CLEAN_TEXT_COLUMNS, *date, "day_of_week")]

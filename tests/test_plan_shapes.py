@@ -104,7 +104,7 @@ def test_flights_are_shuffled_once_for_their_inbound_flights(spark, sf0001):
 
 
 def test_values_of_rejected_rows_are_parsed_in_a_loop(spark, sf0001):
-    """An expression for each value would make a method too long to be compiled; usual rows are not parsed at all."""
+    """One loop instead of an expression for each value keeps the generated code short."""
     flags = clean._flagged(tables.raw_flights(spark, sf0001)).select("malformed_value")
     assert _optimized(flags).count("try_cast(") <= 4
 
